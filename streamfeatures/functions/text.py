@@ -5,9 +5,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _canonical(names: pd.Series) -> pd.Series:
     # Outer white space removed, composed (NFC) form, Unicode default lower case.
     return names.str.strip().str.normalize("NFC").str.lower()

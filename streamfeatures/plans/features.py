@@ -19,3 +19,29 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     return counted.filter(any_null | (F.col("rows") > 1))
+
+
+PRIMARY_KEY_PROPERTY = "primary_key"
+CITY_BIAS_DESCRIPTION = "ETA bias per city: mean estimate error over the past 30 minutes, refreshed every minute"
+
+
+def check_key(df: DataFrame, keys: Sequence[str]) -> None:
+    """Fail when a key column is NULL or a key value occurs twice."""
+    if not key_violations(df, keys).isEmpty():
+        raise ValueError(f"primary key ({', '.join(keys)}) has null or repeated values")
+
+
+def publish_features(spark, df: DataFrame, table: str, keys: Sequence[str], description: str) -> DataFrame:
+    """Check the key, then store ``df`` as ``table`` with its key and description.
+
+    Nothing is written when the check fails. The key and description are
+    recorded as table properties, where feature readers look them up.
+    """
+    check_key(df, keys)
+    df.write.mode("errorifexists").format("parquet").saveAsTable(table)
+    text = description.replace("'", "\\'")
+    spark.sql(
+        f"ALTER TABLE {table} SET TBLPROPERTIES "
+        f"('{PRIMARY_KEY_PROPERTY}' = '{','.join(keys)}', 'comment' = '{text}')"
+    )
+    return spark.table(table)

@@ -123,3 +123,23 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"), q.alias("q")
     )
     return out.select("hour", "records", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables.
+SHARD_LOAD_SQL = """
+WITH r AS (SELECT 'start' AS stream, * FROM start_records UNION ALL SELECT 'end', * FROM end_records)
+SELECT stream, shard_id, count(*) AS records, sum(octet_length(data)) AS payload_bytes,
+       timezone('UTC', min(arrival_ts)) AS first_arrival, timezone('UTC', max(arrival_ts)) AS last_arrival
+FROM r GROUP BY 1, 2
+"""
+SHARD_THROUGHPUT_PER_MINUTE_SQL = """
+WITH r AS (SELECT 'start' AS stream, * FROM start_records UNION ALL SELECT 'end', * FROM end_records)
+SELECT stream, shard_id, make_timestamp((epoch_us(arrival_ts) // 60000000) * 60000000) AS minute,
+       count(*) AS records
+FROM r GROUP BY 1, 2, 3
+"""
+HOT_PARTITION_KEYS_SQL = """
+SELECT partition_key, count(*) AS records,
+       count(*) / (SELECT count(*) FROM start_records)::DOUBLE AS share
+FROM start_records GROUP BY 1 ORDER BY records DESC, partition_key ASC LIMIT 20
+"""
