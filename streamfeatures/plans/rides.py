@@ -136,6 +136,18 @@ def kept_rides(starts: DataFrame, ends: DataFrame, unit: str) -> DataFrame:
     return errors_stage(durations_stage(epochs_stage(matched(starts, ends))), unit)
 
 
+def kept_pairs(starts: DataFrame, ends: DataFrame, unit: str) -> DataFrame:
+    """Like :func:`kept_rides` but keeping start_ts beside the derived columns."""
+    pairs = matched(starts, ends)
+    staged = (
+        pairs.withColumn("end_epoch", epoch_seconds("end_ts"))
+        .withColumn("start_epoch", epoch_seconds("start_ts"))
+        .withColumn("duration_secs", F.col("end_epoch") - F.col("start_epoch"))
+    )
+    kept = enforce(staged, [timestamps_in_order_rule(), valid_ride_length_rule(), reasonable_difference_rule(unit)])
+    return kept.withColumn("error", prediction_error("estimate_mins", "duration_secs", unit))
+
+
 def window_sums(errors: DataFrame, unit: str, keys: list[str] | None = None) -> DataFrame:
     """Exact error sums and pair counts per key and sliding window."""
     return sliding_window_sums(
