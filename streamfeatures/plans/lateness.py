@@ -1,0 +1,90 @@
+"""Which city bias windows the zero-delay streaming job drops or undercounts
+because their rides arrive late.
+
+Arrival model: the landing tables hold rows in arrival order. Each row's
+arrival clock is the greatest event time its table has shown up to and
+including that row (a clock that only moves forward as rows arrive). A pair
+is formed when its later row arrives, so its clock is the greater of its two
+rows' clocks. The streaming window's watermark when a pair arrives is the
+greatest end_ts among kept pairs that arrived strictly earlier (zero delay);
+the pair is left out of every window whose end is at or before that
+watermark. Each pair is treated as its own micro-batch, the finest split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamfeatures.functions.measures import bucket_index
+from streamfeatures.operators.quality import enforce
+from streamfeatures.operators.temporal import interval_join
+from streamfeatures.plans import rides
+from streamfeatures.plans.monitoring import prior_max
+
+MINUTE_US = 60_000_000
+
+
+def with_arrival_clock(df: DataFrame, event: str) -> DataFrame:
+    """Add ``_clock``: running max of ``event`` over rows in storage order.
+
+    Storage order comes from ``monotonically_increasing_id``, which grows
+    with file split and row position.
+    """
+    ordered = df.withColumn("_pos", F.monotonically_increasing_id()).withColumn("_all", F.lit(0))
+    prior = prior_max(ordered, "_all", ["_pos"], event, bucket=F.floor(F.col("_pos") / F.lit(1 << 20)))
+    joined = ordered.join(prior.select("_pos", "max_seen"), "_pos")
+    return joined.withColumn("_clock", F.greatest(F.col("max_seen"), F.col(event))).drop(
+        "_pos", "_all", "max_seen"
+    )
+
+
+def watermark_late_window_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed raw-unit windows that lose rides to the zero-delay watermark.
+
+    Columns: city, window_end, rides (all kept pairs), late_rides (pairs the
+    stream leaves out), streamed_rides, bias (batch mean), streamed_bias
+    (mean over the rides the stream keeps; NULL when it keeps none) and
+    dropped (TRUE when the stream emits no row for the window).
+    """
+    starts, ends = rides.load(spark, data_dir)
+    s = with_arrival_clock(starts.select(*rides.START_COLUMNS), "start_ts").withColumnRenamed("_clock", "start_clock")
+    e = with_arrival_clock(ends.select(*rides.END_COLUMNS), "end_ts").withColumnRenamed("_clock", "end_clock")
+    pairs = interval_join(s, e, ["ride_id"], "start_ts", "end_ts", rides.JOIN_BOUND)
+    pairs = enforce(pairs, [rides.null_columns_rule()])
+    staged = (
+        pairs.withColumn("end_epoch", F.unix_seconds("end_ts"))
+        .withColumn("start_epoch", F.unix_seconds("start_ts"))
+        .withColumn("duration_secs", F.col("end_epoch") - F.col("start_epoch"))
+    )
+    kept = enforce(
+        staged,
+        [rides.timestamps_in_order_rule(), rides.valid_ride_length_rule(), rides.reasonable_difference_rule("raw")],
+    ).withColumn("clock", F.greatest("start_clock", "end_clock"))
+    kept = kept.withColumn("error_raw", F.col("estimate_mins").cast("bigint") - F.col("duration_secs"))
+
+    marks = prior_max(kept.withColumn("_job", F.lit(0)), "_job", ["clock"], "end_ts").select("clock", "max_seen")
+    kept = kept.join(marks, "clock", "left")
+    pane = bucket_index("end_ts", MINUTE_US)
+    wm_minute = F.floor(F.unix_micros("max_seen") / F.lit(MINUTE_US)).cast("bigint")
+    late = kept.filter(F.col("max_seen").isNotNull() & (wm_minute >= pane + 1)).select(
+        "city",
+        "error_raw",
+        F.explode(F.sequence(pane + 1, F.least(wm_minute, pane + 30))).alias("_end_index"),
+    )
+    late_windows = late.groupBy("city", F.timestamp_micros(F.col("_end_index") * MINUTE_US).alias("window_end")).agg(
+        F.count(F.lit(1)).alias("late_rides"), F.sum("error_raw").alias("late_sum")
+    )
+    windows = rides.bias_windows(kept.drop("max_seen"), "raw")
+    affected = windows.join(late_windows, ["city", "window_end"])
+    streamed = F.col("rides") - F.col("late_rides")
+    return affected.select(
+        "city",
+        "window_end",
+        "rides",
+        "late_rides",
+        streamed.alias("streamed_rides"),
+        "bias",
+        F.when(streamed > 0, (F.col("error_sum") - F.col("late_sum")) / streamed).alias("streamed_bias"),
+        (streamed == 0).alias("dropped"),
+    )

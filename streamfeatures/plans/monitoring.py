@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfeatures.functions.measures import bucket_index, truncate_to
@@ -77,7 +77,12 @@ def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_max(
-    df: DataFrame, part: str, order: list[str], value: str, bucket_width: timedelta = timedelta(seconds=1)
+    df: DataFrame,
+    part: str,
+    order: list[str],
+    value: str,
+    bucket_width: timedelta = timedelta(seconds=1),
+    bucket: Column | None = None,
 ) -> DataFrame:
     """For each distinct ``order`` key within ``part``, the greatest ``value``
     among rows with a strictly smaller key (NULL when none).
@@ -86,11 +91,13 @@ def prior_max(
     of the first order column (a timestamp); a running maximum runs inside
     each bucket, and a second running maximum runs over the per-bucket maxima,
     which is one row per bucket. No step holds more than one bucket of rows or
-    the bucket summary.
+    the bucket summary. ``bucket`` overrides the bucketing expression; it must
+    be non-decreasing in the order key.
     """
-    width = to_micros(bucket_width)
     ties = df.groupBy(part, *order).agg(F.max(value).alias("_tie_max"))
-    ties = ties.withColumn("_bucket", bucket_index(order[0], width))
+    if bucket is None:
+        bucket = bucket_index(order[0], to_micros(bucket_width))
+    ties = ties.withColumn("_bucket", bucket)
     in_bucket = Window.partitionBy(part, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ties = ties.withColumn("_bucket_prior", F.max("_tie_max").over(in_bucket))
     buckets = ties.groupBy(part, "_bucket").agg(F.max("_tie_max").alias("_bucket_max"))

@@ -247,3 +247,59 @@ def stage_table_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     starts, ends = rides.load(spark, data_dir)
     run = run_city_bias_job(spark, starts, ends, ws, "raw", publish=False)
     return table_metadata(spark, run)
+
+
+def generated_rides_city_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate, publish, ingest and run the bias job end to end on synthetic rides."""
+    from streamfeatures.plans import produce
+    from streamfeatures.plans.job import run_city_bias_job
+
+    ws = Workspace(spark, "generated_bias")
+    starts = produce.generate_starts(spark, tables.ride_starts(spark, data_dir))
+    ends = produce.generate_ends(spark, tables.ride_ends(spark, data_dir))
+    produce.publish_records(produce.to_records(starts, produce.START_WIRE), f"{ws.root}/start_records")
+    produce.publish_records(produce.to_records(ends, produce.END_WIRE), f"{ws.root}/end_records")
+    landed_starts = ingest(spark, read_record_stream(spark, f"{ws.root}/start_records"), rec.parse_starts, ws, "starts")
+    landed_ends = ingest(spark, read_record_stream(spark, f"{ws.root}/end_records"), rec.parse_ends, ws, "ends")
+    run = run_city_bias_job(spark, spark.table(landed_starts), spark.table(landed_ends), ws, "raw", publish=False)
+    return spark.table(run.tables["city_bias_latest"])
+
+
+def land_record_log(records: DataFrame, path: str, files: int) -> str:
+    """Write a record table as a log of ``files`` files, split by arrival order,
+    the way a record stream hands a consumer successive segments."""
+    records.repartitionByRange(files, "arrival_ts", "sequence_number").write.mode("errorifexists").parquet(path)
+    return path
+
+
+def ingest_with_restarts(
+    spark: SparkSession, source: str, parse, ws: Workspace, table: str, stops: int, timeout_secs: int = 600
+) -> str:
+    """Ingest one file per micro-batch, stopping the query after each of the
+    first ``stops`` batches and restarting it on the same checkpoint; a last
+    run drains the rest. The file sink's commit log makes the result equal to
+    one uninterrupted run."""
+    import time
+
+    target, checkpoint = ws.table(table), ws.checkpoint(table)
+    for stop in range(stops):
+        stream = parse(read_record_stream(spark, source, max_files_per_trigger=1))
+        query = append_table(stream, target, checkpoint, available_now=False, trigger_interval="0 seconds")
+        deadline = time.monotonic() + timeout_secs
+        start_batches = len(query.recentProgress)
+        while query.isActive and len(query.recentProgress) <= start_batches and time.monotonic() < deadline:
+            query.awaitTermination(0.2)
+        query.stop()
+    stream = parse(read_record_stream(spark, source, max_files_per_trigger=1))
+    drain(append_table(stream, target, checkpoint))
+    return target
+
+
+def restart_ride_ingest(spark: SparkSession, data_dir: str, stops: int = 3, files: int = 8) -> DataFrame:
+    """Both record streams ingested with stops and restarts; returns the starts table."""
+    ws = Workspace(spark, "restart_ingest")
+    starts_log = land_record_log(tables.start_records(spark, data_dir), f"{ws.root}/logs/start_records", files)
+    ends_log = land_record_log(tables.end_records(spark, data_dir), f"{ws.root}/logs/end_records", files)
+    starts = ingest_with_restarts(spark, starts_log, rec.parse_starts, ws, "starts", stops)
+    ingest_with_restarts(spark, ends_log, rec.parse_ends, ws, "ends", stops)
+    return spark.table(starts)
