@@ -468,3 +468,44 @@ CITY_BIAS_TUMBLING_HOURLY_SQL = _kept_sql(
 ERROR_HISTOGRAM_PER_CITY_SQL = _kept_sql(
     60, "SELECT city, CAST(floor(scaled_error / 60.0) AS INTEGER) AS bucket, count(*) AS rides FROM kept GROUP BY 1, 2"
 )
+DEDUP_CITY_BIAS_WINDOWS_SQL = (
+    _KEPT_PAIRS_SQL.replace("$SCALE", "60")
+    .replace("FROM ride_starts s JOIN ride_ends e", "FROM (SELECT DISTINCT * FROM ride_starts) s JOIN (SELECT DISTINCT * FROM ride_ends) e")
+    + "SELECT city, window_end, rides, bias FROM closed"
+)
+REJECTED_RIDE_PAIRS_SQL = """
+WITH pairs AS (
+  SELECT s.start_ts, e.end_ts, s.ride_id, s.estimate_mins, s.city,
+         epoch_us(e.end_ts) // 1000000 - epoch_us(s.start_ts) // 1000000 AS d
+  FROM ride_starts s JOIN ride_ends e
+    ON s.ride_id = e.ride_id AND e.end_ts <= s.start_ts + INTERVAL 1 HOUR)
+SELECT timezone('UTC', start_ts) AS start_ts, timezone('UTC', end_ts) AS end_ts, ride_id, estimate_mins, city,
+       CASE WHEN start_ts IS NULL OR end_ts IS NULL OR ride_id IS NULL OR estimate_mins IS NULL OR city IS NULL
+              THEN 'null_columns'
+            WHEN NOT d > 0 THEN 'timestamps_in_order'
+            WHEN NOT (CAST(estimate_mins AS BIGINT) * 60 - d BETWEEN -3600 AND 3600) THEN 'reasonable_difference'
+       END AS rule
+FROM pairs
+WHERE start_ts IS NULL OR end_ts IS NULL OR ride_id IS NULL OR estimate_mins IS NULL OR city IS NULL
+   OR NOT d > 0 OR NOT (CAST(estimate_mins AS BIGINT) * 60 - d BETWEEN -3600 AND 3600)
+"""
+EXPECTATION_VIOLATIONS_SQL = """
+WITH pairs AS (
+  SELECT s.start_ts, e.end_ts, s.ride_id, s.estimate_mins, s.city
+  FROM ride_starts s JOIN ride_ends e
+    ON s.ride_id = e.ride_id AND e.end_ts <= s.start_ts + INTERVAL 1 HOUR),
+rides AS (SELECT * FROM pairs WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL AND ride_id IS NOT NULL
+            AND estimate_mins IS NOT NULL AND city IS NOT NULL),
+timed AS (SELECT *, epoch_us(end_ts) // 1000000 - epoch_us(start_ts) // 1000000 AS d FROM rides),
+kept AS (SELECT * FROM timed WHERE d > 0 AND CAST(estimate_mins AS BIGINT) - d BETWEEN -60 AND 60)
+SELECT 'null_columns' AS rule, 'rides' AS stage, 'drop' AS action,
+       (SELECT count(*) FROM pairs) - (SELECT count(*) FROM rides) AS violations
+UNION ALL SELECT 'timestamps_in_order', 'ride_epochs', 'drop', (SELECT count(*) FROM timed WHERE NOT d > 0)
+UNION ALL SELECT 'valid_ride_length', 'ride_durations', 'drop', 0
+UNION ALL SELECT 'reasonable_difference', 'ride_errors', 'drop',
+       (SELECT count(*) FROM timed WHERE d > 0) - (SELECT count(*) FROM kept)
+UNION ALL SELECT 'null_value', 'city_bias_windows', 'keep', 0
+"""
+FEATURE_KEY_VIOLATIONS_SQL = _kept_sql(
+    1, "SELECT CAST(NULL AS VARCHAR) AS city, window_end, count(*) AS rows FROM closed GROUP BY window_end HAVING count(*) > 1"
+)
