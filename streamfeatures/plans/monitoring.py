@@ -83,18 +83,21 @@ def prior_max(
     value: str,
     bucket_width: timedelta = timedelta(seconds=1),
     bucket: Column | None = None,
+    carry: list[Column] | None = None,
 ) -> DataFrame:
     """For each distinct ``order`` key within ``part``, the greatest ``value``
     among rows with a strictly smaller key (NULL when none).
 
-    A distributed prefix maximum: rows are grouped into epoch-aligned buckets
-    of the first order column (a timestamp); a running maximum runs inside
-    each bucket, and a second running maximum runs over the per-bucket maxima,
-    which is one row per bucket. No step holds more than one bucket of rows or
-    the bucket summary. ``bucket`` overrides the bucketing expression; it must
-    be non-decreasing in the order key.
+    A distributed prefix maximum: rows are grouped into buckets of the first
+    order column (epoch-aligned ``bucket_width`` buckets of a timestamp, or
+    the ``bucket`` expression, which must not decrease along the order); a
+    running maximum runs inside each bucket, and a second running maximum
+    runs over the per-bucket maxima, which is one row per bucket. No step
+    holds more than one bucket of rows or the bucket summary. ``carry`` adds
+    aggregates of the rows sharing an order key (for example the list of
+    those rows) to the output.
     """
-    ties = df.groupBy(part, *order).agg(F.max(value).alias("_tie_max"))
+    ties = df.groupBy(part, *order).agg(F.max(value).alias("_tie_max"), *(carry or []))
     if bucket is None:
         bucket = bucket_index(order[0], to_micros(bucket_width))
     ties = ties.withColumn("_bucket", bucket)
@@ -106,18 +109,31 @@ def prior_max(
         part, "_bucket", "_earlier_max"
     )
     joined = ties.join(buckets, [part, "_bucket"])
-    return joined.select(part, *order, F.greatest("_bucket_prior", "_earlier_max").alias("max_seen"))
+    return joined.withColumn("max_seen", F.greatest("_bucket_prior", "_earlier_max")).drop(
+        "_tie_max", "_bucket", "_bucket_prior", "_earlier_max"
+    )
 
 
 def late_ride_records(spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS) -> DataFrame:
     """Records whose event time is more than ``lateness`` behind the newest
-    event time seen earlier on the same stream (by arrival, then sequence)."""
+    event time seen earlier on the same stream (by arrival, then sequence).
+
+    Records sharing arrival time and sequence number (re-delivered copies)
+    travel together as a short list, so each payload is parsed once and no
+    join back to the records is needed.
+    """
     records = event_times(spark, data_dir)
-    seen = prior_max(records, "stream", ["arrival_ts", "sequence_number"], "event_ts")
-    joined = records.join(seen, ["stream", "arrival_ts", "sequence_number"])
-    lag_us = F.unix_micros("max_seen") - F.unix_micros("event_ts")
-    return joined.filter(lag_us > F.lit(to_micros(lateness))).select(
-        "stream", "shard_id", "sequence_number", "event_ts", "max_seen", (lag_us / F.lit(1e6)).alias("lag_secs")
+    members = F.collect_list(F.struct("shard_id", "event_ts")).alias("members")
+    seen = prior_max(records, "stream", ["arrival_ts", "sequence_number"], "event_ts", carry=[members])
+    rows = seen.select("stream", "sequence_number", "max_seen", F.explode("members").alias("m"))
+    lag_us = F.unix_micros("max_seen") - F.unix_micros("m.event_ts")
+    return rows.filter(lag_us > F.lit(to_micros(lateness))).select(
+        "stream",
+        F.col("m.shard_id").alias("shard_id"),
+        "sequence_number",
+        F.col("m.event_ts").alias("event_ts"),
+        "max_seen",
+        (lag_us / F.lit(1e6)).alias("lag_secs"),
     )
 
 

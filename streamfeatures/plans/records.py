@@ -179,15 +179,22 @@ def payload_copy_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-level JSON field names per stream: records holding each, and null values."""
+    """Top-level JSON field names per stream: records holding each, and null values.
+
+    Each payload is parsed once into a ``map<string,string>`` (JSON null
+    values become NULL); a name repeated within one object is kept at its
+    first occurrence, so it counts once for that record.
+    """
     records = load_records(spark, data_dir)
-    text = try_decode_utf8(F.col("data"))
-    objects = records.select("stream", text.alias("t")).filter(is_json_object(F.col("t")))
-    fields = objects.select("stream", "t", F.explode(F.array_distinct(F.json_object_keys("t"))).alias("field"))
-    path = F.concat(F.lit("$['"), F.col("field"), F.lit("']"))
-    value = F.call_function("get_json_object", F.col("t"), path)
-    return fields.groupBy("stream", "field").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(value.isNull()).alias("null_values")
+    fields = F.from_json(try_decode_utf8(F.col("data")), T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
+    entries = F.map_entries(fields)
+    first = F.filter(
+        entries, lambda e, i: ~F.exists(F.slice(entries, F.lit(1), i), lambda p: p["key"] == e["key"])
+    )
+    objects = records.select("stream", first.alias("entries")).filter(F.col("entries").isNotNull())
+    exploded = objects.select("stream", F.explode("entries").alias("e"))
+    return exploded.groupBy("stream", F.col("e.key").alias("field")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("e.value").isNull()).alias("null_values")
     )
 
 
