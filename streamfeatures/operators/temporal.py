@@ -65,18 +65,21 @@ def pane_aggregate(
     sums: Mapping[str, Column],
     count_name: str = "rows",
     max_time_name: str | None = None,
+    maxes: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Aggregate rows into epoch-aligned panes one slide wide.
 
     Output: keys, ``pane`` (bucket index), one sum per entry of ``sums``, the
-    row count and optionally the greatest event time. Partial aggregation runs
-    map-side, so a hot key only grows the pre-shuffle hash map, not a task.
+    row count, optionally the greatest event time and one maximum per entry
+    of ``maxes``. Partial aggregation runs map-side, so a hot key only grows
+    the pre-shuffle hash map, not a task.
     """
     step = to_micros(slide)
     aggs = [F.sum(c).alias(n) for n, c in sums.items()]
     aggs.append(F.count(F.lit(1)).alias(count_name))
     if max_time_name:
         aggs.append(F.max(time_col).alias(max_time_name))
+    aggs += [F.max(c).alias(n) for n, c in (maxes or {}).items()]
     return df.groupBy(*keys, bucket_index(time_col, step).alias("pane")).agg(*aggs)
 
 

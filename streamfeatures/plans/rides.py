@@ -23,7 +23,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfeatures.functions.measures import ERROR_UNITS, epoch_seconds, prediction_error, scaled_error
@@ -179,21 +179,37 @@ def bias_from_sums(windows: DataFrame, unit: str) -> DataFrame:
     return windows.withColumn("bias", F.col("error_sum") / (F.col("rides") * F.lit(scale)))
 
 
+def cached_panes(errors: DataFrame, unit: str, keys: list[str] | None = None) -> DataFrame:
+    """The pane aggregate, kept (memory, spilling to disk) because both the
+    windows and the global cutoff read it. It holds one row per key and
+    minute however many rides come in, so the join runs once."""
+    return error_panes(errors, unit, keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def windows_from_panes(panes: DataFrame, unit: str, keys: list[str] | None = None) -> DataFrame:
+    return bias_from_sums(
+        slide_panes(panes, keys or ["city"], WINDOW_SIZE, WINDOW_SLIDE, ["error_sum"], count_name="rides"), unit
+    )
+
+
+def closed_bias_windows(
+    errors: DataFrame, unit: str, delay: timedelta = timedelta(0), keys: list[str] | None = None
+) -> tuple[DataFrame, Column]:
+    """Closed windows and the cutoff that closed them (a scalar subquery)."""
+    panes = cached_panes(errors, unit, keys)
+    cutoff = closing_point(panes, "max_end_ts", delay)
+    return closed_windows(windows_from_panes(panes, unit, keys), "window_end", cutoff), cutoff
+
+
 def bias_windows(errors: DataFrame, unit: str, delay: timedelta = timedelta(0), keys: list[str] | None = None) -> DataFrame:
     """Closed sliding windows with their mean error, plus the pair count.
 
     A window is closed when its end is at or before the greatest end_ts among
     kept pairs minus ``delay``: the point a streaming watermark reaches once
-    all input is in. The cutoff is a scalar subquery, one global value.
+    all input is in. The cutoff is a scalar subquery, one global value, over
+    the same cached pane aggregate as the windows.
     """
-    # The pane aggregate feeds both the windows and the global cutoff. It holds
-    # one row per key and minute however many rides come in, so it is kept
-    # (memory, spilling to disk) instead of running the join twice.
-    panes = error_panes(errors, unit, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    windows = bias_from_sums(
-        slide_panes(panes, keys or ["city"], WINDOW_SIZE, WINDOW_SLIDE, ["error_sum"], count_name="rides"), unit
-    )
-    return closed_windows(windows, "window_end", closing_point(panes, "max_end_ts", delay))
+    return closed_bias_windows(errors, unit, delay, keys)[0]
 
 
 def latest_bias(windows: DataFrame) -> DataFrame:
@@ -265,9 +281,7 @@ def city_ride_volume_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_staleness_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age of each city's newest closed window, relative to the closing point."""
-    errors = kept_rides(*load(spark, data_dir), "raw")
-    windows = bias_windows(errors, "raw")
-    cutoff = closing_point(errors, "end_ts")
+    windows, cutoff = closed_bias_windows(kept_rides(*load(spark, data_dir), "raw"), "raw")
     last = windows.groupBy("city").agg(F.max("window_end").alias("last_window_end"))
     stale = F.floor((F.unix_micros(cutoff) - F.unix_micros("last_window_end")) / F.lit(1_000_000)).cast("bigint")
     return last.select("city", "last_window_end", F.greatest(stale, F.lit(0).cast("bigint")).alias("stale_secs"))
@@ -299,30 +313,56 @@ def error_histogram_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def expectation_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each named rule rejects in one batch run (raw unit).
 
-    Each rule sees only rows that passed the earlier ones. The counts come
-    from one pass per stage over the same plan; the window rule is checked on
-    closed windows and only counted.
+    Each rule sees only rows that passed the earlier ones. One pass over the
+    joined pairs: every pair is tagged with the first rule it fails, and the
+    pane aggregate (per city and minute) carries both the per-rule counts and
+    the kept pairs' sums, so the join runs once for the counts and the
+    windows. The window rule is checked on closed windows and only counted.
     """
-    from streamfeatures.operators.quality import violation_counts
+    from streamfeatures.operators.quality import first_failed_rule
 
     starts, ends = load(spark, data_dir)
-    pairs = pair_rides(starts, ends)
-    epochs = with_epochs(enforce(pairs, [null_columns_rule()]))
-    durations = with_duration(enforce(epochs, [timestamps_in_order_rule()]))
-    errors = with_error(enforce(durations, [valid_ride_length_rule()]), "raw")
-    kept = enforce(errors, [reasonable_difference_rule("raw")])
-    windows = bias_windows(kept, "raw")
-    parts = [
-        violation_counts(pairs, [null_columns_rule()]),
-        violation_counts(epochs, [timestamps_in_order_rule()]),
-        violation_counts(durations, [valid_ride_length_rule()]),
-        violation_counts(errors, [reasonable_difference_rule("raw")]),
-        violation_counts(windows, [null_value_rule()]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    staged = pair_rides(starts, ends).select(
+        *RIDE_COLUMNS,
+        epoch_seconds("end_ts").alias("end_epoch"),
+        epoch_seconds("start_ts").alias("start_epoch"),
+    ).withColumn("duration_secs", F.col("end_epoch") - F.col("start_epoch"))
+    rules = drop_rules("raw")
+    tagged = staged.withColumn("_failed", first_failed_rule(rules))
+    kept = F.col("_failed").isNull()
+    panes = pane_aggregate(
+        tagged,
+        "end_ts",
+        ["city"],
+        WINDOW_SLIDE,
+        {
+            "error_sum": F.when(kept, scaled_error("estimate_mins", "duration_secs", "raw")),
+            **{f"_v_{r.name}": (F.col("_failed") == F.lit(r.name)).cast("bigint") for r in rules},
+            "_kept": kept.cast("bigint"),
+        },
+        count_name="_pairs",
+        maxes={"max_end_ts": F.when(kept, F.col("end_ts"))},
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    kept_panes = panes.filter(F.col("_kept") > 0).select("city", "pane", "error_sum", F.col("_kept").alias("rides"))
+    windows = closed_windows(windows_from_panes(kept_panes, "raw"), "window_end", closing_point(panes, "max_end_ts"))
+    null_value = windows.agg(F.count_if(null_value_rule().fails())).scalar()
+    counts = panes.agg(*[F.sum(f"_v_{r.name}").alias(r.name) for r in rules]).withColumn("null_value", null_value)
+    all_rules = rules + [null_value_rule()]
+    return counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(r.name).alias("rule"),
+                        F.lit(r.stage).alias("stage"),
+                        F.lit(r.action).alias("action"),
+                        F.coalesce(F.col(r.name), F.lit(0)).cast("bigint").alias("violations"),
+                    )
+                    for r in all_rules
+                ]
+            )
+        )
+    )
 
 
 def rejected_ride_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,25 +383,19 @@ def rejected_ride_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_city_bias_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute-unit windows grouped by canonical city spelling."""
+    """Minute-unit windows grouped by canonical city spelling.
+
+    Panes are aggregated by the stored spelling first, so the Python
+    normaliser runs once per (spelling, minute) rather than once per ride;
+    merging panes of equal canonical form is exact. The cutoff does not
+    depend on the spelling and reads the same cached panes.
+    """
     from streamfeatures.functions.text import canonical_text
 
-    errors = kept_rides(*load(spark, data_dir), "minutes")
-    cutoff = closing_point(errors, "end_ts")
-    # Panes are aggregated by the stored spelling first, so the Python
-    # normaliser runs once per (spelling, minute) rather than once per ride;
-    # merging panes of equal canonical form is exact.
-    panes = pane_aggregate(
-        errors,
-        "end_ts",
-        ["city"],
-        WINDOW_SLIDE,
-        {"error_sum": scaled_error("estimate_mins", "duration_secs", "minutes")},
-        count_name="rides",
-    ).withColumn("city", canonical_text(F.col("city")))
-    windows = bias_from_sums(
-        slide_panes(panes, ["city"], WINDOW_SIZE, WINDOW_SLIDE, ["error_sum"], count_name="rides"), "minutes"
-    )
+    panes = cached_panes(kept_rides(*load(spark, data_dir), "minutes"), "minutes")
+    cutoff = closing_point(panes, "max_end_ts")
+    canon = panes.withColumn("city", canonical_text(F.col("city")))
+    windows = windows_from_panes(canon, "minutes")
     return closed_windows(windows, "window_end", cutoff).select("city", "window_end", "rides", "bias")
 
 
