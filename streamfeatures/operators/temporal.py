@@ -168,3 +168,30 @@ def tumbling_sums(
         *sums.keys(),
         count_name,
     )
+
+
+def streaming_window_sums(
+    df: DataFrame,
+    time_col: str,
+    keys: Sequence[str],
+    size: timedelta,
+    slide: timedelta,
+    delay: timedelta,
+    sums: Mapping[str, Column],
+    count_name: str = "rows",
+    end_name: str = "window_end",
+) -> DataFrame:
+    """Sums and counts per key over sliding windows, for a stream in append mode.
+
+    Uses ``window()`` with a watermark of ``delay``: Spark keeps one state row
+    per open window and key, emits each window once when the watermark passes
+    its end, and drops a row from every window that has already closed (it
+    still counts in the windows that are open). Panes are not used here,
+    because a late row must be dropped window by window.
+    """
+    size_us, slide_us, delay_us = to_micros(size), to_micros(slide), to_micros(delay)
+    grouped = df.withWatermark(time_col, f"{delay_us} microseconds").groupBy(
+        F.window(time_col, f"{size_us} microseconds", f"{slide_us} microseconds"), *keys
+    )
+    aggs = [F.sum(c).alias(n) for n, c in sums.items()] + [F.count(F.lit(1)).alias(count_name)]
+    return grouped.agg(*aggs).select(*keys, F.col("window.end").alias(end_name), *sums.keys(), count_name)

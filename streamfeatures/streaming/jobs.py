@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfeatures.functions.measures import ERROR_UNITS, scaled_error
+from streamfeatures.operators.temporal import streaming_window_sums
 from streamfeatures.plans import records as rec
 from streamfeatures.plans import rides
 from streamfeatures.sources import tables
@@ -136,24 +137,23 @@ def stream_matched_rides_bounded(spark: SparkSession, data_dir: str) -> DataFram
 def window_stream(stored_rides: DataFrame, unit: str, delay: timedelta) -> DataFrame:
     """Stages and the sliding-window mean over a stream of stored pairs.
 
-    Uses Spark's ``window`` so the state store tracks each open window; a
-    window is emitted once, in append mode, when the watermark passes its end.
+    Each window is emitted once, in append mode, when the watermark passes
+    its end; pairs reaching an already closed window are dropped from it.
     """
     kept = rides.errors_stage(rides.durations_stage(rides.epochs_stage(stored_rides)), unit)
     scale = float(ERROR_UNITS[unit])
-    windows = (
-        kept.withWatermark("end_ts", _delay(delay))
-        .groupBy(F.window("end_ts", "30 minutes", "1 minute"), "city")
-        .agg(
-            F.sum(scaled_error("estimate_mins", "duration_secs", unit)).alias("error_sum"),
-            F.count(F.lit(1)).alias("rides"),
-        )
+    windows = streaming_window_sums(
+        kept,
+        "end_ts",
+        ["city"],
+        rides.WINDOW_SIZE,
+        rides.WINDOW_SLIDE,
+        delay,
+        {"error_sum": scaled_error("estimate_mins", "duration_secs", unit)},
+        count_name="rides",
     )
     return windows.select(
-        "city",
-        F.col("window.end").alias("window_end"),
-        (F.col("error_sum") / (F.col("rides") * F.lit(scale))).alias("bias"),
-        "rides",
+        "city", "window_end", (F.col("error_sum") / (F.col("rides") * F.lit(scale))).alias("bias"), "rides"
     )
 
 
