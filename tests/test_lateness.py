@@ -1,0 +1,98 @@
+"""The late-window report against a row-by-row simulation of the same arrival model."""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from datetime import timedelta
+
+import pytest
+
+from streamfeatures.plans import lateness
+from tests import bruteforce as bf
+from tests.conftest import data_dir, odd_dir
+
+
+def running_clock(rows, key):
+    best, out = None, []
+    for r in rows:
+        v = bf.naive(r[key])
+        if v is not None and (best is None or v > best):
+            best = v
+        out.append(best)
+    return out
+
+
+def epoch(ts):
+    return math.floor((ts - ts.replace(year=1970, month=1, day=1, hour=0, minute=0, second=0, microsecond=0)).total_seconds())
+
+
+def simulate(folder):
+    starts = bf.table(folder, "ride_starts")
+    ends = bf.table(folder, "ride_ends")
+    sc, ec = running_clock(starts, "start_ts"), running_clock(ends, "end_ts")
+    by_id = defaultdict(list)
+    for e, c in zip(ends, ec):
+        if e["ride_id"] is not None and e["end_ts"] is not None:
+            by_id[e["ride_id"]].append((bf.naive(e["end_ts"]), c))
+    kept = []
+    for s, c in zip(starts, sc):
+        if s["ride_id"] is None or s["start_ts"] is None or s["estimate_mins"] is None or s["city"] is None:
+            continue
+        st = bf.naive(s["start_ts"])
+        for et, ecl in by_id.get(s["ride_id"], []):
+            if et > st + timedelta(hours=1):
+                continue
+            d = epoch(et) - epoch(st)
+            err = s["estimate_mins"] - d
+            if d > 0 and -60 <= err <= 60:
+                clock = max(x for x in (c, ecl) if x is not None)
+                kept.append((s["city"], et, err, clock))
+    cutoff = max(k[1] for k in kept)
+    order = sorted(kept, key=lambda k: k[3])
+    marks, best, i = {}, None, 0
+    while i < len(order):
+        j = i
+        while j < len(order) and order[j][3] == order[i][3]:
+            j += 1
+        for k in order[i:j]:
+            marks[id(k)] = best
+        for k in order[i:j]:
+            best = k[1] if best is None or k[1] > best else best
+        i = j
+    windows = defaultdict(lambda: [0, 0, 0, 0])
+    for k in kept:
+        minute = k[1].replace(second=0, microsecond=0)
+        for step in range(1, 31):
+            end = minute + timedelta(minutes=step)
+            if end > cutoff:
+                continue
+            w = windows[(k[0], end)]
+            w[0] += 1
+            w[1] += k[2]
+            if marks[id(k)] is not None and end <= marks[id(k)]:
+                w[2] += 1
+                w[3] += k[2]
+    out = []
+    for (city, end), (n, total, late, late_sum) in windows.items():
+        if late:
+            kept_n = n - late
+            out.append((city, end, n, late, kept_n, round(total / n, 6),
+                        round((total - late_sum) / kept_n, 6) if kept_n else None, kept_n == 0))
+    return sorted(out, key=lambda r: (r[0], r[1]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_simulation(spark, folder):
+    path = odd_dir() if folder == "odd" else data_dir(folder)
+    got = sorted(
+        (
+            (r.city, r.window_end, r.rides, r.late_rides, r.streamed_rides, round(r.bias, 6),
+             None if r.streamed_bias is None else round(r.streamed_bias, 6), r.dropped)
+            for r in lateness.watermark_late_window_drops(spark, path).collect()
+        ),
+        key=lambda r: (r[0], r[1]),
+    )
+    want = simulate(path)
+    assert want, "the simulation found no late windows"
+    assert got == want
