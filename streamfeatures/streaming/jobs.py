@@ -303,3 +303,44 @@ def restart_ride_ingest(spark: SparkSession, data_dir: str, stops: int = 3, file
     starts = ingest_with_restarts(spark, starts_log, rec.parse_starts, ws, "starts", stops)
     ingest_with_restarts(spark, ends_log, rec.parse_ends, ws, "ends", stops)
     return spark.table(starts)
+
+
+# Record-stream monitors as streams.
+def dedup_record_stream(stream: DataFrame, delay: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """Drop re-delivered copies (equal shard and sequence number) from a record stream.
+
+    Copies are equal in every column, arrival time included, so a watermark on
+    ``arrival_ts`` bounds the deduplication state without letting a copy
+    through: the state for a record is kept until the watermark passes its
+    arrival time plus ``delay``.
+    """
+    return stream.withWatermark("arrival_ts", _delay(delay)).dropDuplicates(
+        ["shard_id", "sequence_number", "arrival_ts"]
+    ).select(*rec.RECORD_COLUMNS)
+
+
+def stream_dedup_start_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start records without re-delivered copies, computed as a stream."""
+    ws = Workspace(spark, "dedup_start_records")
+    stream = dedup_record_stream(read_record_stream(spark, _path(data_dir, tables.START_RECORDS)))
+    table = ws.table("start_records_dedup")
+    drain(append_table(stream, table, ws.checkpoint("start_records_dedup")))
+    return spark.table(table)
+
+
+def stream_shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per stream, shard and arrival minute, kept current by a stream.
+
+    A complete-mode aggregate rewrites the table each micro-batch, so the
+    newest (still open) minute is present too; the state holds one row per
+    stream, shard and minute.
+    """
+    from streamfeatures.plans.monitoring import throughput_per_minute
+
+    ws = Workspace(spark, "shard_throughput")
+    start = read_record_stream(spark, _path(data_dir, tables.START_RECORDS)).withColumn("stream", F.lit("start"))
+    end = read_record_stream(spark, _path(data_dir, tables.END_RECORDS)).withColumn("stream", F.lit("end"))
+    counts = throughput_per_minute(start.unionByName(end))
+    path = f"{ws.root}/state/shard_throughput"
+    drain(current_state_table(counts, path, ws.checkpoint("shard_throughput")))
+    return spark.read.parquet(path)

@@ -77,3 +77,12 @@ def test_ingest_and_scan_equal_batch(spark, folder):
     path = path_of(folder)
     assert_same(rows_of(jobs.ingest_end_records(spark, path)), rows_of(records.parse_ends(tables.end_records(spark, path))))
     assert_same(rows_of(jobs.watermarked_landing_scan(spark, path)), rows_of(tables.ride_starts(spark, path)))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_record_monitors_as_streams_equal_batch(spark, folder):
+    from streamfeatures.plans import monitoring
+
+    path = path_of(folder)
+    assert_same(rows_of(jobs.stream_dedup_start_records(spark, path)), rows_of(records.dedup_start_records(spark, path)))
+    assert_same(rows_of(jobs.stream_shard_throughput(spark, path)), rows_of(monitoring.shard_throughput_per_minute(spark, path)))
