@@ -87,3 +87,45 @@ def test_duration_model_beats_estimate(spark, folder):
         F.avg(F.abs(F.col("estimate_mins") * 60 - F.col("duration_secs"))).alias("baseline"),
     ).first()
     assert m.model <= 0.9 * m.baseline, (m.model, m.baseline)
+
+
+def test_drift_baseline_is_the_earlier_hours(spark):
+    from collections import defaultdict
+    from datetime import datetime
+
+    path = data_dir("sf0.01")
+    hours = defaultdict(list)
+    for city, e, end in duck(path).execute(
+        rides._kept_sql(60, "SELECT city, scaled_error / 60.0, timezone('UTC', end_ts) FROM kept")
+    ).fetchall():
+        hours[(city, end.replace(minute=0, second=0, microsecond=0, tzinfo=None))].append(e)
+    got = {(r.city, r.hour_start): r for r in models.bias_drift_detection(spark, path).collect()}
+    assert set(got) == set(hours)
+    by_city = defaultdict(list)
+    for (city, hour) in sorted(hours):
+        by_city[city].append(hour)
+    for city, hs in list(by_city.items())[:3]:
+        earlier = []
+        for h in hs:
+            values = hours[(city, h)]
+            r = got[(city, h)]
+            assert r.rides == len(values)
+            assert math.isclose(r.bias, float(np.mean(values)), abs_tol=1e-9)
+            if earlier:
+                assert math.isclose(r.baseline_bias, float(np.mean(earlier)), abs_tol=1e-9)
+            else:
+                assert r.baseline_bias is None and r.drift is False
+            earlier += values
+
+
+def test_anomaly_scores_cover_every_kept_ride(spark):
+    path = data_dir("sf0.01")
+    scored = models.duration_anomaly_model(spark, path)
+    n = duck(path).execute(rides._kept_sql(60, "SELECT count(*) FROM kept")).fetchone()[0]
+    assert scored.count() == n
+    flagged = scored.filter("is_anomaly").count()
+    assert 0 < flagged < 0.1 * n
+    from pyspark.sql import functions as F
+
+    medians = scored.groupBy("city").agg(F.percentile_approx("score", 0.5).alias("m")).collect()
+    assert all(abs(r.m) < 0.5 for r in medians)

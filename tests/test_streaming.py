@@ -86,3 +86,32 @@ def test_record_monitors_as_streams_equal_batch(spark, folder):
     path = path_of(folder)
     assert_same(rows_of(jobs.stream_dedup_start_records(spark, path)), rows_of(records.dedup_start_records(spark, path)))
     assert_same(rows_of(jobs.stream_shard_throughput(spark, path)), rows_of(monitoring.shard_throughput_per_minute(spark, path)))
+
+
+def test_stage_tables_carry_tiers(spark):
+    meta = {r.table_name: r for r in jobs.stage_table_metadata(spark, data_dir("sf0.001")).collect()}
+    tiers = {n: r.quality_tier for n, r in meta.items()}
+    assert tiers == {
+        "rides": "bronze",
+        "ride_epochs": "silver",
+        "ride_durations": "silver",
+        "ride_errors": "silver",
+        "city_bias_windows": "silver",
+        "city_bias_latest": "gold",
+    }
+    assert meta["rides"].partition_column == "city"
+    assert all(r.partition_column is None for n, r in meta.items() if n != "rides")
+    assert all(r.description for r in meta.values())
+
+
+def test_job_rule_counts_equal_the_report(spark):
+    from streamfeatures.plans.job import run_city_bias_job
+
+    path = data_dir("sf0.01")
+    ws = Workspace(spark, "test_job_counts")
+    run = run_city_bias_job(spark, *rides.load(spark, path), ws, "raw")
+    report = {r.rule: r.violations for r in rides.expectation_violations(spark, path).collect()}
+    assert run.violations == report
+    assert_same(rows_of(spark.table(run.tables["city_bias_features"])), rows_of(rides.city_bias_windows(spark, path)))
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {run.tables['city_bias_features']}").collect()}
+    assert props["primary_key"] == "city,window_end"
