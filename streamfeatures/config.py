@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,3 +29,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/streamfeatures/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` under the checkpoint root and read it back, cutting lineage.
+
+    Used where one narrow intermediate feeds several branches of a plan and
+    recomputing it would repeat expensive work (such as parsing payloads).
+    The files live on the shared checkpoint storage, so they survive the loss
+    of an executor.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfeatures.config import reliable_checkpoint
 from streamfeatures.functions.measures import bucket_index
 from streamfeatures.operators.quality import enforce
 from streamfeatures.operators.temporal import interval_join
@@ -62,6 +63,11 @@ def watermark_late_window_drops(spark: SparkSession, data_dir: str) -> DataFrame
         [rides.timestamps_in_order_rule(), rides.valid_ride_length_rule(), rides.reasonable_difference_rule("raw")],
     ).withColumn("clock", F.greatest("start_clock", "end_clock"))
     kept = kept.withColumn("error_raw", F.col("estimate_mins").cast("bigint") - F.col("duration_secs"))
+    # Kept pairs feed the watermark scan, the late fan-out and the windows;
+    # storing them once keeps the join and both clock scans from rerunning.
+    kept = reliable_checkpoint(
+        kept.select("city", "end_ts", "estimate_mins", "duration_secs", "error_raw", "clock")
+    )
 
     marks = prior_max(kept.withColumn("_job", F.lit(0)), "_job", ["clock"], "end_ts").select("clock", "max_seen")
     kept = kept.join(marks, "clock", "left")

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamfeatures.config import reliable_checkpoint
 from streamfeatures.functions.measures import bucket_index, truncate_to
 from streamfeatures.functions.payloads import END_FIELDS, START_FIELDS, decode_utf8, parse_json, wire_schema
 from streamfeatures.operators.temporal import to_micros
@@ -122,7 +123,9 @@ def late_ride_records(spark: SparkSession, data_dir: str, lateness: timedelta =
     travel together as a short list, so each payload is parsed once and no
     join back to the records is needed.
     """
-    records = event_times(spark, data_dir)
+    # The parsed event times feed both the per-bucket maxima and the running
+    # maxima; keeping this narrow table avoids parsing every payload twice.
+    records = reliable_checkpoint(event_times(spark, data_dir))
     members = F.collect_list(F.struct("shard_id", "event_ts")).alias("members")
     seen = prior_max(records, "stream", ["arrival_ts", "sequence_number"], "event_ts", carry=[members])
     rows = seen.select("stream", "sequence_number", "max_seen", F.explode("members").alias("m"))
