@@ -44,3 +44,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state (join buffers, open windows) in RocksDB instead of
+    the JVM heap, for long runs with large state. Set before the first start
+    of a query; its checkpoint records the provider."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

@@ -92,9 +92,10 @@ def encode_json(columns: Mapping[str, Column]) -> Column:
     )
 
 
-def columns_to_map(names: list[str]) -> Column:
-    """Pack named columns into a ``map<string,string>``, values cast to text."""
+def columns_to_map(fields: Mapping[str, str]) -> Column:
+    """Pack columns into a ``map<string,string>`` keyed by wire name, values
+    cast to text (a map needs one value type)."""
     args: list[Column] = []
-    for n in names:
-        args += [F.lit(n), F.col(n).cast("string")]
+    for wire, column in fields.items():
+        args += [F.lit(wire), F.col(column).cast("string")]
     return F.create_map(*args)

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfeatures.functions.payloads import encode_json
+from streamfeatures.functions.payloads import columns_to_map, encode_json
 from streamfeatures.sources import tables
 from streamfeatures.sources.generate import CycleValues, RowIndex, TimeSteps, UniformInt, generate_table
 from streamfeatures.streaming.sinks import Workspace
@@ -73,11 +73,19 @@ START_WIRE = {"Ride_start_time_stamp": "start_ts", "RideID": "ride_id", "Ride_le
 END_WIRE = {"Ride_end_time_stamp": "end_ts", "RideID": "ride_id"}
 
 
-def to_records(rows: DataFrame, wire: dict[str, str], key: str = "ride_id") -> DataFrame:
+def to_records(rows: DataFrame, wire: dict[str, str], key: str = "ride_id", include_copy: bool = False) -> DataFrame:
     """One record per row: ``partition_key`` is the key as decimal text and
     ``data`` the row as UTF-8 JSON. Rows with a NULL key are spread over a few
-    fixed keys by a hash of the payload, so they do not make one hot key."""
-    data = encode_json({w: F.col(c) for w, c in wire.items()})
+    fixed keys by a hash of the payload, so they do not make one hot key.
+
+    ``include_copy`` adds the nested ``json`` object the original producers
+    sent: every field again, as text. Consumers ignore it, so it is off by
+    default.
+    """
+    fields = {w: F.col(c) for w, c in wire.items()}
+    if include_copy:
+        fields["json"] = columns_to_map(wire)
+    data = encode_json(fields)
     with_data = rows.select(F.col(key).cast("string").alias("_key"), data.alias("_json"))
     spread = F.concat(F.lit("no-key-"), F.pmod(F.xxhash64("_json"), F.lit(NULL_KEY_SPREAD)).cast("string"))
     return with_data.select(
@@ -85,6 +93,24 @@ def to_records(rows: DataFrame, wire: dict[str, str], key: str = "ride_id") -> D
     )
 
 
+def publish_record_stream(
+    records: DataFrame, path: str, checkpoint: str, shards: int = SHARDS, writer=None, available_now: bool = True
+):
+    """Publish a stream of records: to a record folder (exactly once, through
+    the file sink's commit log), or through a caller's ``foreach`` writer -
+    an object with ``open(partition_id, epoch_id)``, ``process(row)`` and
+    ``close(error)`` - for an external stream service (at least once)."""
+    shard = F.concat(F.lit("shard-"), F.pmod(F.xxhash64("partition_key"), F.lit(shards)).cast("string"))
+    routed = records.withColumn("shard_id", shard)
+    if writer is not None:
+        out = routed.writeStream.foreach(writer).option("checkpointLocation", checkpoint)
+    else:
+        out = routed.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    if available_now:
+        out = out.trigger(availableNow=True)
+    return out.start()
+
+
 def publish_records(records: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
     """Route records to shards by a hash of the partition key and append them
     to a record folder, one set of files per shard."""

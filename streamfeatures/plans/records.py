@@ -7,6 +7,8 @@ data``; ``data`` holds one JSON payload. Start records are parsed strictly
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,18 +32,27 @@ END_COLUMNS = ["end_ts", "ride_id"]
 RECORD_COLUMNS = ["sequence_number", "shard_id", "partition_key", "arrival_ts", "data"]
 
 
-def parse_starts(records: DataFrame) -> DataFrame:
+def payload_text(decoder: Callable[[bytes], str] | None = None) -> Column:
+    """The payload as text: native UTF-8 decoding (failing on invalid bytes),
+    or a caller's Python ``decoder`` run as a UDF - the slow path, for
+    payload encodings Spark cannot decode itself."""
+    if decoder is None:
+        return decode_utf8(F.col("data"))
+    return F.udf(decoder, T.StringType())(F.col("data"))
+
+
+def parse_starts(records: DataFrame, decoder: Callable[[bytes], str] | None = None) -> DataFrame:
     """Typed start rows, one per record; any malformed record fails the query."""
-    parsed = parse_json(decode_utf8(F.col("data")), wire_schema(START_FIELDS), strict=True)
+    parsed = parse_json(payload_text(decoder), wire_schema(START_FIELDS), strict=True)
     return records.select(*typed_columns(parsed, START_FIELDS))
 
 
-def parse_ends(records: DataFrame) -> DataFrame:
+def parse_ends(records: DataFrame, decoder: Callable[[bytes], str] | None = None) -> DataFrame:
     """Typed end rows, one per record; mistyped fields and broken JSON give NULLs.
 
     A quoted RideID is a mistyped field and so gives a NULL ride_id.
     """
-    parsed = parse_json(decode_utf8(F.col("data")), wire_schema(END_FIELDS), strict=False)
+    parsed = parse_json(payload_text(decoder), wire_schema(END_FIELDS), strict=False)
     return records.select(*typed_columns(parsed, END_FIELDS))
 
 

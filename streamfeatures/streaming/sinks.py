@@ -83,6 +83,22 @@ def drain(query: StreamingQuery, timeout_secs: int = DRAIN_TIMEOUT_SECS) -> Stre
     return query
 
 
+def derive_table(
+    spark: SparkSession,
+    source: str,
+    transform,
+    target: str,
+    checkpoint: str,
+    partition_by: Sequence[str] = (),
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep ``target`` up to date from the rows appended to ``source``:
+    read the source table as a stream, apply ``transform`` and append."""
+    return append_table(
+        transform(spark.readStream.table(source)), target, checkpoint, partition_by, available_now=available_now
+    )
+
+
 def late_rows(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as late, over its progress history."""
     total = 0
