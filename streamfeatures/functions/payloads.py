@@ -99,3 +99,39 @@ def columns_to_map(fields: Mapping[str, str]) -> Column:
     for wire, column in fields.items():
         args += [F.lit(wire), F.col(column).cast("string")]
     return F.create_map(*args)
+
+
+# One-parse access to a payload's top-level fields. ``v`` is the payload
+# parsed once into a variant (NULL when the text is not JSON, or is an object
+# that repeats a name); ``t`` is the text, read again only for those rare
+# objects with repeated names.
+def as_variant(text: Column) -> Column:
+    return F.try_parse_json(text)
+
+
+def field_of(v: Column, name: str) -> Column:
+    """The field as a variant: SQL NULL when missing, a variant null for JSON null."""
+    return F.try_variant_get(v, f"$.{name}", "variant")
+
+
+def is_object(v: Column, text: Column) -> Column:
+    """TRUE when the text is one JSON object."""
+    return F.when(v.isNotNull(), F.schema_of_variant(v).startswith("OBJECT")).otherwise(is_json_object(text))
+
+
+def has_value(v: Column, text: Column, name: str) -> Column:
+    """TRUE when the field is present with a non-null value."""
+    field = field_of(v, name)
+    return F.when(v.isNotNull(), field.isNotNull() & ~F.is_variant_null(field)).otherwise(
+        json_field_text(text, f"$.{name}").isNotNull()
+    )
+
+
+def field_text(v: Column, text: Column, path: str) -> Column:
+    """The field as text: strings unescaped, numbers in decimal, NULL when missing or null."""
+    return F.when(v.isNotNull(), F.try_variant_get(v, path, "string")).otherwise(json_field_text(text, path))
+
+
+def json_type_of(v: Column, name: str) -> Column:
+    """The field's JSON type as Spark names it (STRING, BIGINT, DECIMAL(p,s), OBJECT<...>, ...)."""
+    return F.schema_of_variant(field_of(v, name))

@@ -16,6 +16,11 @@ from pyspark.sql import types as T
 from streamfeatures.functions.payloads import (
     END_FIELDS,
     START_FIELDS,
+    as_variant,
+    field_text,
+    has_value,
+    is_object,
+    json_type_of,
     decimal_text_to_long,
     decode_utf8,
     is_json_object,
@@ -81,40 +86,47 @@ def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Checks that say why a record cannot be used, instead of failing the run.
-def _present(text: Column, field: str) -> Column:
-    return json_field_text(text, f"$.{field}").isNotNull()
+# Each payload is decoded once, parsed once into a variant (presence and JSON
+# types) and once by the typed parser the ingest uses, so both agree on what
+# is mistyped. The three are staged as columns so every check reads them
+# rather than parsing again.
+def with_payload_views(records: DataFrame, fields: dict) -> DataFrame:
+    """Add ``_text`` (decoded or NULL), ``_variant`` and ``_typed`` (lenient parse)."""
+    return (
+        records.withColumn("_text", try_decode_utf8(F.col("data")))
+        .withColumn("_variant", as_variant(F.col("_text")))
+        .withColumn("_typed", parse_json(F.col("_text"), wire_schema(fields), strict=False))
+    )
 
 
-def _mistyped(text: Column, parsed: Column, field: str) -> Column:
-    """Field present with a non-null value that did not parse to its type."""
-    return _present(text, field) & parsed.getField(field).isNull()
+def _mistyped(field: str) -> Column:
+    """Field present with a non-null value that the typed parser turns into NULL."""
+    return has_value(F.col("_variant"), F.col("_text"), field) & F.col("_typed").getField(field).isNull()
 
 
-def start_violation_reason(data: Column) -> Column:
-    """Why the strict start parser would reject a record, or NULL."""
-    text = try_decode_utf8(data)
-    parsed = parse_json(text, wire_schema(START_FIELDS), strict=False)
-    city = F.try_variant_get(F.try_parse_json(text), "$.City", "variant")
-    bad_type = _present(text, "City") & (F.schema_of_variant(city) != F.lit("STRING"))
+def start_violation_reason() -> Column:
+    """Why the strict start parser would reject a record, or NULL (reads the payload views)."""
+    v, text = F.col("_variant"), F.col("_text")
+    city_is_text = F.when(v.isNotNull(), json_type_of(v, "City") == F.lit("STRING")).otherwise(F.lit(True))
+    bad_type = has_value(v, text, "City") & ~city_is_text
     for field in ["Ride_start_time_stamp", "RideID", "Ride_length_estimate_mins"]:
-        bad_type = bad_type | _mistyped(text, parsed, field)
+        bad_type = bad_type | _mistyped(field)
     return (
         F.when(text.isNull(), F.lit("not_utf8"))
-        .when(F.length(data) == 0, F.lit(None))
-        .when(~is_json_object(text), F.lit("malformed"))
+        .when(F.length("data") == 0, F.lit(None))
+        .when(~is_object(v, text), F.lit("malformed"))
         .when(bad_type, F.lit("bad_type"))
     )
 
 
-def end_quarantine_reason(data: Column) -> Column:
-    """Why an end record cannot be fully used by the lenient parser, or NULL."""
-    text = try_decode_utf8(data)
-    parsed = parse_json(text, wire_schema(END_FIELDS), strict=False)
-    bad_type = _mistyped(text, parsed, "Ride_end_time_stamp") | _mistyped(text, parsed, "RideID")
+def end_quarantine_reason() -> Column:
+    """Why an end record cannot be fully used by the lenient parser, or NULL (reads the payload views)."""
+    v, text = F.col("_variant"), F.col("_text")
+    bad_type = _mistyped("Ride_end_time_stamp") | _mistyped("RideID")
     return (
         F.when(text.isNull(), F.lit("not_utf8"))
-        .when(F.length(data) == 0, F.lit("empty"))
-        .when(~is_json_object(text), F.lit("malformed"))
+        .when(F.length("data") == 0, F.lit("empty"))
+        .when(~is_object(v, text), F.lit("malformed"))
         .when(bad_type, F.lit("bad_type"))
     )
 
@@ -135,55 +147,72 @@ def decode_record_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _rows_with_reason(views: DataFrame, stream: str, reason: Column) -> DataFrame:
+    """One output row per record with a non-null reason.
+
+    The row is emitted by exploding a one-element array (empty when there is
+    no reason) rather than by a filter: a filter on the reason would be pushed
+    below the staged payload views with the whole check inlined, parsing
+    every payload again for each reference.
+    """
+    hit = F.when(reason.isNotNull(), F.array(F.struct(reason.alias("reason"), F.col("_text").alias("payload"))))
+    return views.select(F.lit(stream).alias("stream"), "shard_id", "sequence_number", F.explode(hit).alias("r")).select(
+        "stream", "shard_id", "sequence_number", "r.reason", "r.payload"
+    )
+
+
 def quarantine_end_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """End records the lenient parser cannot fully use, with the reason."""
-    records = tables.end_records(spark, data_dir)
-    return (
-        records.select(
-            F.lit("end").alias("stream"),
-            "shard_id",
-            "sequence_number",
-            end_quarantine_reason(F.col("data")).alias("reason"),
-            try_decode_utf8(F.col("data")).alias("payload"),
-        )
-    ).filter(F.col("reason").isNotNull())
+    views = with_payload_views(tables.end_records(spark, data_dir), END_FIELDS)
+    return _rows_with_reason(views, "end", end_quarantine_reason())
 
 
 def start_record_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start records the strict parser would reject, with the reason."""
-    records = tables.start_records(spark, data_dir)
-    return records.select(
-        F.lit("start").alias("stream"),
-        "shard_id",
-        "sequence_number",
-        start_violation_reason(F.col("data")).alias("reason"),
-        try_decode_utf8(F.col("data")).alias("payload"),
-    ).filter(F.col("reason").isNotNull())
+    views = with_payload_views(tables.start_records(spark, data_dir), START_FIELDS)
+    return _rows_with_reason(views, "start", start_violation_reason())
 
 
 COPIED_FIELDS = ["Ride_start_time_stamp", "RideID", "Ride_length_estimate_mins", "City"]
 
 
 def payload_copy_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start records whose nested ``json`` copy disagrees with the top-level fields."""
+    """Start records whose nested ``json`` copy disagrees with the top-level fields.
+
+    Values compare as text: strings unescaped, integers in decimal, a missing
+    or null value as NULL (equal only to NULL).
+    """
     records = tables.start_records(spark, data_dir)
-    text = try_decode_utf8(F.col("data"))
-    with_copy = records.select(
-        "shard_id", "sequence_number", text.alias("t"), json_field_text(text, "$.json").alias("copy")
-    ).filter(is_json_object(F.col("copy")))
-    copy_keys = F.json_object_keys(F.col("copy"))
+    parsed = records.select("shard_id", "sequence_number", try_decode_utf8(F.col("data")).alias("t")).withColumn(
+        "v", as_variant(F.col("t"))
+    )
+    v, t = F.col("v"), F.col("t")
+    copy_is_object = F.when(v.isNotNull(), json_type_of(v, "json").startswith("OBJECT")).otherwise(
+        is_json_object(json_field_text(t, "$.json"))
+    )
+    copy_keys = F.when(v.isNull(), F.json_object_keys(json_field_text(t, "$.json")))
+
+    def in_copy(f: str) -> Column:
+        return F.when(v.isNotNull(), F.try_variant_get(v, f"$.json.{f}", "variant").isNotNull()).otherwise(
+            F.array_contains(copy_keys, F.lit(f))
+        )
+
     checks = F.array(
         *[
             F.struct(
                 F.lit(f).alias("field"),
-                json_field_text(F.col("t"), f"$.{f}").alias("top_value"),
-                json_field_text(F.col("copy"), f"$.{f}").alias("copy_value"),
-                F.array_contains(copy_keys, F.lit(f)).alias("in_copy"),
+                field_text(v, t, f"$.{f}").alias("top_value"),
+                field_text(v, t, f"$.json.{f}").alias("copy_value"),
+                in_copy(f).alias("in_copy"),
             )
             for f in COPIED_FIELDS
         ]
     )
-    exploded = with_copy.select("shard_id", "sequence_number", F.inline(checks))
+    # Records without a nested object get a NULL array, which explodes to no
+    # rows (a filter here would be pushed below the parse and repeat it).
+    exploded = parsed.select("shard_id", "sequence_number", F.explode(F.when(copy_is_object, checks)).alias("c")).select(
+        "shard_id", "sequence_number", "c.*"
+    )
     return exploded.filter(F.col("in_copy") & ~F.col("top_value").eqNullSafe(F.col("copy_value"))).select(
         "shard_id", "sequence_number", "field", "top_value", "copy_value"
     )
@@ -192,20 +221,26 @@ def payload_copy_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level JSON field names per stream: records holding each, and null values.
 
-    Each payload is parsed once into a ``map<string,string>`` (JSON null
-    values become NULL); a name repeated within one object is kept at its
-    first occurrence, so it counts once for that record.
+    Each payload is parsed once into a variant and its top-level fields are
+    exploded with ``variant_explode``. A variant cannot hold an object that
+    repeats a name; those rare records take a slower path that lists the
+    distinct names and looks each one up (the first occurrence counts).
+    Payloads that are not JSON objects add nothing.
     """
     records = load_records(spark, data_dir)
-    fields = F.from_json(try_decode_utf8(F.col("data")), T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
-    entries = F.map_entries(fields)
-    first = F.filter(
-        entries, lambda e, i: ~F.exists(F.slice(entries, F.lit(1), i), lambda p: p["key"] == e["key"])
-    )
-    objects = records.select("stream", first.alias("entries")).filter(F.col("entries").isNotNull())
-    exploded = objects.select("stream", F.explode("entries").alias("e"))
-    return exploded.groupBy("stream", F.col("e.key").alias("field")).agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("e.value").isNull()).alias("null_values")
+    objects = records.select("stream", try_decode_utf8(F.col("data")).alias("t")).withColumn(
+        "v", F.try_parse_json("t")
+    )
+    parsed = objects.filter(F.col("v").isNotNull()).lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
+    fast = parsed.filter(F.col("key").isNotNull()).select(
+        "stream", F.col("key").alias("field"), F.is_variant_null("value").alias("is_null")
+    )
+    repeated = objects.filter(F.col("v").isNull() & is_json_object(F.col("t")))
+    names = repeated.select("stream", "t", F.explode(F.array_distinct(F.json_object_keys("t"))).alias("field"))
+    path = F.concat(F.lit("$['"), F.col("field"), F.lit("']"))
+    slow = names.select("stream", "field", F.call_function("get_json_object", F.col("t"), path).isNull().alias("is_null"))
+    return fast.unionByName(slow).groupBy("stream", "field").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("is_null").alias("null_values")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamfeatures.plans import records, rides
 from streamfeatures.sources import tables
@@ -76,6 +77,8 @@ PAYLOADS = [
     (b'{"Ride_end_time_stamp":null,"RideID":null}', None, None),
     (b"{oops", "malformed", None),
     (b'{"Ride_end_time_stamp":"2020-01-01 00:0', "malformed", None),
+    # A repeated name: the parser keeps the last value, so the record is usable.
+    (b'{"RideID":"7","RideID":7}', None, 7),
     (b"", "empty", None),
     (b"a\xff", "not_utf8", None),
 ]
@@ -84,11 +87,14 @@ PAYLOADS = [
 def test_end_payload_classes(spark):
     rows = [(f"{i:04d}", "shard-0", "k", None, bytearray(p)) for i, (p, _, _) in enumerate(PAYLOADS)]
     df = spark.createDataFrame(rows, "sequence_number string, shard_id string, partition_key string, arrival_ts timestamp, data binary")
-    reasons = {r.sequence_number: r.reason for r in df.select("sequence_number", records.end_quarantine_reason(df.data).alias("reason")).collect()}
+    views = records.with_payload_views(df, records.END_FIELDS)
+    reasons = {r.sequence_number: r.reason for r in views.select("sequence_number", records.end_quarantine_reason().alias("reason")).collect()}
     assert [reasons[f"{i:04d}"] for i in range(len(PAYLOADS))] == [r for _, r, _ in PAYLOADS]
-    valid = df.filter("sequence_number <> '0009'").orderBy("sequence_number").coalesce(1)
+    valid = df.filter("sequence_number <> '0010'").orderBy("sequence_number").coalesce(1)
     ids = [r.ride_id for r in records.parse_ends_quoted_ids(valid).collect()]
-    assert ids == [7, 7, 7, None, 7, None, None, None, None]
+    assert ids == [7, 7, 7, None, 7, None, None, None, 7, None]
+    repeated = df.filter("sequence_number = '0008'")
+    assert [r.ride_id for r in records.parse_ends(repeated).collect()] == [7]
     with pytest.raises(Exception):
         records.parse_ends(df).collect()
 
@@ -101,11 +107,14 @@ def test_start_violation_classes(spark):
         (b'{"RideID":"1"}', "bad_type"),
         (b'{"Ride_length_estimate_mins":3000000000}', "bad_type"),
         (b'{"City":5}', "bad_type"),
+        (b'{"City":"A","City":"B","RideID":"x"}', "bad_type"),
+        (b'{"City":"A","City":"B","RideID":5}', None),
         (b"[1,2]", "malformed"),
         (b"\xc3\x28", "not_utf8"),
     ]
     df = spark.createDataFrame([(bytearray(p),) for p, _ in payloads], "data binary")
-    got = [r.reason for r in df.select(records.start_violation_reason(df.data).alias("reason")).collect()]
+    views = records.with_payload_views(df.withColumn("i", F.monotonically_increasing_id()), records.START_FIELDS)
+    got = [r.reason for r in views.orderBy("i").select(records.start_violation_reason().alias("reason")).collect()]
     assert got == [r for _, r in payloads]
     with pytest.raises(Exception):
         records.parse_starts(df.limit(3).filter("length(data) > 2")).collect()
