@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from streamfeatures.operators.quality import enforce_observed, observe_violations
 from streamfeatures.plans import rides
 from streamfeatures.plans.features import CITY_BIAS_DESCRIPTION, publish_features
-from streamfeatures.streaming.sinks import Workspace, set_table_metadata
+from streamfeatures.streaming.sinks import Workspace, cluster_for_partitioned_write, set_table_metadata
 
 # Stored tables of the job: name, quality tier, partition column, description.
 STAGES = [
@@ -40,6 +40,8 @@ class JobRun:
 def _store(spark: SparkSession, df: DataFrame, run: JobRun, name: str) -> DataFrame:
     tier, partition, description = next((t, p, d) for n, t, p, d in STAGES if n == name)
     table = run.workspace.table(name)
+    if partition:
+        df = cluster_for_partitioned_write(df, [partition], ["ride_id"])
     writer = df.write.mode("errorifexists").format("parquet")
     if partition:
         writer = writer.partitionBy(partition)

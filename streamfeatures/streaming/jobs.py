@@ -24,6 +24,7 @@ from streamfeatures.sources.streams import read_file_stream, read_record_stream,
 from streamfeatures.streaming.sinks import (
     Workspace,
     append_table,
+    cluster_for_partitioned_write,
     current_state_table,
     drain,
     late_rows,
@@ -113,6 +114,7 @@ def run_matched_rides(spark: SparkSession, data_dir: str, ws: Workspace, bounded
     lower = timedelta(0) if bounded else None
     starts, ends = stream_pairs(spark, data_dir, delay)
     pairs = rides.enforce(rides.pair_rides(starts, ends, lower), [rides.null_columns_rule()])
+    pairs = cluster_for_partitioned_write(pairs, ["city"], ["ride_id"])
     table = ws.table("rides")
     query = drain(append_table(pairs, table, ws.checkpoint("rides"), partition_by=["city"]))
     set_table_metadata(spark, table, "bronze", "ride start and end streams joined within one hour, by city")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamfeatures.config import new_run_dir
@@ -38,6 +39,18 @@ class Workspace:
         return f"{self.root}/checkpoints/{name}"
 
 
+def cluster_for_partitioned_write(df: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Range-partition rows on the partition columns plus a spreading key
+    before a partitioned write.
+
+    Without it every task writes one file into every partition directory it
+    meets (tasks x directories small files). Range partitioning samples the
+    keys, so each task covers one or a few directories and a directory that
+    holds much of the data (a hot city) is split across many tasks.
+    """
+    return df.repartitionByRange(*[F.col(c) for c in [*partition_by, *spread_by]])
+
+
 def create_namespace(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create the target schema if it is missing."""
     where = f" LOCATION '{location}'" if location else ""
