@@ -40,8 +40,6 @@ class JobRun:
 def _store(spark: SparkSession, df: DataFrame, run: JobRun, name: str) -> DataFrame:
     tier, partition, description = next((t, p, d) for n, t, p, d in STAGES if n == name)
     table = run.workspace.table(name)
-    if partition:
-        df = cluster_for_partitioned_write(df, [partition], ["ride_id"])
     writer = df.write.mode("errorifexists").format("parquet")
     if partition:
         writer = writer.partitionBy(partition)
@@ -64,7 +62,13 @@ def run_city_bias_job(
     ]
     previous = None
     for name, build, rule, columns in steps:
-        staged, observation = enforce_observed(build(previous), [rule], f"{name}_rule")
+        built = build(previous)
+        partition = next(p for n, _, p, _ in STAGES if n == name)
+        if partition:
+            # Clustered before the rule is observed: the range partitioner's
+            # sampling pass must not run through the counting step.
+            built = cluster_for_partitioned_write(built, [partition], ["ride_id"])
+        staged, observation = enforce_observed(built, [rule], f"{name}_rule")
         previous = _store(spark, staged.select(*columns), run, name)
         run.violations[rule.name] = int(observation.get.get(rule.name, 0))
     windows, observation = observe_violations(
