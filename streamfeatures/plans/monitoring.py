@@ -119,24 +119,19 @@ def late_ride_records(spark: SparkSession, data_dir: str, lateness: timedelta =
     """Records whose event time is more than ``lateness`` behind the newest
     event time seen earlier on the same stream (by arrival, then sequence).
 
-    Records sharing arrival time and sequence number (re-delivered copies)
-    travel together as a short list, so each payload is parsed once and no
-    join back to the records is needed.
+    The parsed event times are stored once (a narrow table), so payloads are
+    parsed once although the table feeds the running maxima and the final
+    join. Records sharing arrival time and sequence number (re-delivered
+    copies) get one running maximum, joined back to each copy; a key with
+    very many copies is a skewed join partition that adaptive execution
+    splits, never one collected list.
     """
-    # The parsed event times feed both the per-bucket maxima and the running
-    # maxima; keeping this narrow table avoids parsing every payload twice.
     records = reliable_checkpoint(event_times(spark, data_dir))
-    members = F.collect_list(F.struct("shard_id", "event_ts")).alias("members")
-    seen = prior_max(records, "stream", ["arrival_ts", "sequence_number"], "event_ts", carry=[members])
-    rows = seen.select("stream", "sequence_number", "max_seen", F.explode("members").alias("m"))
-    lag_us = F.unix_micros("max_seen") - F.unix_micros("m.event_ts")
-    return rows.filter(lag_us > F.lit(to_micros(lateness))).select(
-        "stream",
-        F.col("m.shard_id").alias("shard_id"),
-        "sequence_number",
-        F.col("m.event_ts").alias("event_ts"),
-        "max_seen",
-        (lag_us / F.lit(1e6)).alias("lag_secs"),
+    seen = prior_max(records, "stream", ["arrival_ts", "sequence_number"], "event_ts")
+    joined = records.join(seen, ["stream", "arrival_ts", "sequence_number"])
+    lag_us = F.unix_micros("max_seen") - F.unix_micros("event_ts")
+    return joined.filter(lag_us > F.lit(to_micros(lateness))).select(
+        "stream", "shard_id", "sequence_number", "event_ts", "max_seen", (lag_us / F.lit(1e6)).alias("lag_secs")
     )
 
 
