@@ -274,3 +274,51 @@ def dedup_start_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_end_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_records(tables.end_records(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over views named start_records and
+# end_records: the record streams parsed as the ingest jobs parse them
+# (strict starts, whose payloads are promised well typed; lenient ends, where
+# only a JSON integer RideID counts, or also a quoted decimal string).
+PARSED_STARTS_SQL = """
+SELECT timezone('UTC', CAST(json_extract_string(t, '$.Ride_start_time_stamp') AS TIMESTAMP)) AS start_ts,
+       CAST(json_extract(t, '$.RideID') AS BIGINT) AS ride_id,
+       CAST(json_extract(t, '$.Ride_length_estimate_mins') AS INTEGER) AS estimate_mins,
+       json_extract_string(t, '$.City') AS city
+FROM (SELECT decode(data) AS t FROM start_records)
+"""
+_PARSED_ENDS_SQL = """
+SELECT timezone('UTC', TRY_CAST(json_extract_string(t, '$.Ride_end_time_stamp') AS TIMESTAMP)) AS end_ts,
+       CASE WHEN json_type(t, '$.RideID') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(t, '$.RideID') AS BIGINT)
+            $QUOTED END AS ride_id
+FROM (SELECT CASE WHEN json_valid(decode(data)) AND json_type(decode(data)) = 'OBJECT' THEN decode(data) END AS t
+      FROM end_records)
+"""
+PARSED_ENDS_SQL = _PARSED_ENDS_SQL.replace("$QUOTED", "")
+PARSED_ENDS_QUOTED_IDS_SQL = _PARSED_ENDS_SQL.replace(
+    "$QUOTED",
+    "WHEN json_type(t, '$.RideID') = 'VARCHAR' AND regexp_full_match(json_extract_string(t, '$.RideID'), '-?[0-9]+') "
+    "THEN TRY_CAST(json_extract_string(t, '$.RideID') AS BIGINT)",
+)
+
+
+def _naive_times(sql: str, columns: str) -> str:
+    return f"SELECT {columns} FROM ({sql})"
+
+
+INGEST_START_RECORDS_SQL = _naive_times(
+    PARSED_STARTS_SQL, "timezone('UTC', start_ts) AS start_ts, ride_id, estimate_mins, city"
+)
+INGEST_END_RECORDS_SQL = _naive_times(PARSED_ENDS_SQL, "timezone('UTC', end_ts) AS end_ts, ride_id")
+INGEST_END_RECORDS_QUOTED_IDS_SQL = _naive_times(PARSED_ENDS_QUOTED_IDS_SQL, "timezone('UTC', end_ts) AS end_ts, ride_id")
+DECODE_RECORD_PAYLOADS_SQL = """
+SELECT 'start' AS stream, shard_id, sequence_number, decode(data) AS payload FROM start_records
+UNION ALL
+SELECT 'end', shard_id, sequence_number, decode(data) FROM end_records
+"""
+DEDUP_START_RECORDS_SQL = """
+SELECT DISTINCT sequence_number, shard_id, partition_key, timezone('UTC', arrival_ts) AS arrival_ts, data FROM start_records
+"""
+DEDUP_END_RECORDS_SQL = """
+SELECT DISTINCT sequence_number, shard_id, partition_key, timezone('UTC', arrival_ts) AS arrival_ts, data FROM end_records
+"""

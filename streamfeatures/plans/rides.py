@@ -543,3 +543,9 @@ UNION ALL SELECT 'null_value', 'city_bias_windows', 'keep', 0
 FEATURE_KEY_VIOLATIONS_SQL = _kept_sql(
     1, "SELECT CAST(NULL AS VARCHAR) AS city, window_end, count(*) AS rows FROM closed GROUP BY window_end HAVING count(*) > 1"
 )
+
+
+def bias_over_records_sql(windows_sql: str, starts_sql: str, ends_sql: str) -> str:
+    """A ride statement rewritten to read parsed record streams instead of the landing tables."""
+    head = f"WITH ride_starts AS ({starts_sql}), ride_ends AS ({ends_sql}),"
+    return windows_sql.replace("WITH pairs AS (", head + "\npairs AS (", 1)
