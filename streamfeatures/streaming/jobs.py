@@ -92,18 +92,32 @@ def stream_pairs(
     spark: SparkSession,
     data_dir: str,
     delay: timedelta | None = None,
-    lower: timedelta | None = None,
     max_files_per_trigger: int | None = None,
+    starts_path: str | None = None,
+    ends_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    starts = read_file_stream(spark, _path(data_dir, tables.RIDE_STARTS), max_files_per_trigger=max_files_per_trigger)
-    ends = read_file_stream(spark, _path(data_dir, tables.RIDE_ENDS), max_files_per_trigger=max_files_per_trigger)
+    """Both landing tables as streams (by default the tables in ``data_dir``)."""
+    starts = read_file_stream(
+        spark, starts_path or _path(data_dir, tables.RIDE_STARTS), max_files_per_trigger=max_files_per_trigger
+    )
+    ends = read_file_stream(
+        spark, ends_path or _path(data_dir, tables.RIDE_ENDS), max_files_per_trigger=max_files_per_trigger
+    )
     if delay is not None:
         starts = starts.withWatermark("start_ts", _delay(delay))
         ends = ends.withWatermark("end_ts", _delay(delay))
     return starts, ends
 
 
-def run_matched_rides(spark: SparkSession, data_dir: str, ws: Workspace, bounded: bool = False) -> tuple[str, int]:
+def run_matched_rides(
+    spark: SparkSession,
+    data_dir: str,
+    ws: Workspace,
+    bounded: bool = False,
+    max_files_per_trigger: int | None = None,
+    starts_path: str | None = None,
+    ends_path: str | None = None,
+) -> tuple[str, int]:
     """Stream-stream interval join into the bronze ``rides`` table (partitioned by city).
 
     Unbounded (the original job): no watermark, so join state grows with the
@@ -112,7 +126,7 @@ def run_matched_rides(spark: SparkSession, data_dir: str, ws: Workspace, bounded
     """
     delay = REFERENCE_DELAY if bounded else None
     lower = timedelta(0) if bounded else None
-    starts, ends = stream_pairs(spark, data_dir, delay)
+    starts, ends = stream_pairs(spark, data_dir, delay, max_files_per_trigger, starts_path, ends_path)
     pairs = rides.enforce(rides.pair_rides(starts, ends, lower), [rides.null_columns_rule()])
     pairs = cluster_for_partitioned_write(pairs, ["city"], ["ride_id"])
     table = ws.table("rides")
@@ -267,13 +281,18 @@ def generated_rides_city_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(run.tables["city_bias_latest"])
 
 
-def land_record_log(records: DataFrame, path: str, files: int) -> str:
-    """Write a record table as a log of ``files`` files, split by arrival order,
-    the way a record stream hands a consumer successive segments."""
-    records.repartitionByRange(files, "arrival_ts", "sequence_number").write.mode("errorifexists").parquet(path)
+def land_log(df: DataFrame, path: str, files: int, order: list[str]) -> str:
+    """Write a table as a log of ``files`` files split along ``order``, the
+    way a stream hands a consumer successive segments."""
+    df.repartitionByRange(files, *order).write.mode("errorifexists").parquet(path)
     return path
 
 
+def land_record_log(records: DataFrame, path: str, files: int) -> str:
+    """A record table as a log split by arrival order."""
+    return land_log(records, path, files, ["arrival_ts", "sequence_number"])
+
+
 def ingest_with_restarts(
     spark: SparkSession, source: str, parse, ws: Workspace, table: str, stops: int, timeout_secs: int = 600
 ) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,33 @@ def test_job_rule_counts_equal_the_report(spark):
     assert_same(rows_of(spark.table(run.tables["city_bias_features"])), rows_of(rides.city_bias_windows(spark, path)))
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {run.tables['city_bias_features']}").collect()}
     assert props["primary_key"] == "city,window_end"
+
+
+def test_join_over_many_batches_equals_batch_and_restart_adds_nothing(spark):
+    path = data_dir("sf0.01")
+    ws = Workspace(spark, "test_batches")
+    starts, ends = rides.load(spark, path)
+    # Ends arrive in a different order from starts: split by end time and by id.
+    s_log = jobs.land_log(starts, f"{ws.root}/logs/starts", 5, ["start_ts"])
+    e_log = jobs.land_log(ends, f"{ws.root}/logs/ends", 7, ["ride_id"])
+    for _ in range(2):
+        table, _ = jobs.run_matched_rides(spark, path, ws, max_files_per_trigger=1, starts_path=s_log, ends_path=e_log)
+    assert_same(rows_of(spark.table(table).select(*rides.RIDE_COLUMNS)), rows_of(rides.matched_rides(spark, path)))
+
+
+def test_windows_over_many_batches_never_exceed_batch(spark):
+    path = data_dir("sf0.01")
+    ws = Workspace(spark, "test_window_batches")
+    starts, ends = rides.load(spark, path)
+    s_log = jobs.land_log(starts, f"{ws.root}/logs/starts", 4, ["start_ts"])
+    e_log = jobs.land_log(ends, f"{ws.root}/logs/ends", 4, ["end_ts"])
+    table, _ = jobs.run_matched_rides(spark, path, ws, max_files_per_trigger=1, starts_path=s_log, ends_path=e_log)
+    stored = spark.readStream.option("maxFilesPerTrigger", "3").table(table)
+    q = drain(append_table(jobs.window_stream(stored, "raw", timedelta(0)), ws.table("w"), ws.checkpoint("w")))
+    streamed = {(r.city, r.window_end): r for r in spark.table(ws.table("w")).collect()}
+    batch = {(r.city, r.window_end): r for r in rides.bias_windows(rides.kept_rides(starts, ends, "raw"), "raw").collect()}
+    assert streamed and set(streamed) <= set(batch)
+    assert all(streamed[k].rides <= batch[k].rides for k in streamed)
+    exact = sum(1 for k in streamed if streamed[k].rides == batch[k].rides and abs(streamed[k].bias - batch[k].bias) < 1e-9)
+    assert exact >= 0.9 * len(streamed)
+    assert jobs.late_rows(q) >= 0
