@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamfeatures.operators.quality import enforce_observed, observe_violations
 from streamfeatures.plans import rides

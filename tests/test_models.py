@@ -91,7 +91,6 @@ def test_duration_model_beats_estimate(spark, folder):
 
 def test_drift_baseline_is_the_earlier_hours(spark):
     from collections import defaultdict
-    from datetime import datetime
 
     path = data_dir("sf0.01")
     hours = defaultdict(list)
