@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from streamfeatures.plans import records, rides
 from streamfeatures.sources import tables
-from streamfeatures.sources.streams import read_record_stream
+from streamfeatures.sources.streams import read_record_stream, read_table_stream
 from streamfeatures.streaming import jobs
 from streamfeatures.streaming.sinks import Workspace, append_table, drain, replay_into
 from tests.conftest import assert_same, data_dir, odd_dir, rows_of
@@ -64,7 +64,9 @@ def test_restart_ride_ingest_equals_one_run(spark):
 def test_replay_refuses_used_target_and_checkpoint(spark):
     path = data_dir("sf0.01")
     ws = Workspace(spark, "test_replay")
-    stream = lambda: records.parse_starts(read_record_stream(spark, f"{path}/start_records.parquet"))
+    def stream():
+        return records.parse_starts(read_record_stream(spark, f"{path}/start_records.parquet"))
+
     drain(replay_into(spark, stream(), ws.table("starts"), ws.checkpoint("starts")))
     assert spark.table(ws.table("starts")).count() == tables.start_records(spark, path).count()
     with pytest.raises(ValueError):
@@ -146,3 +148,23 @@ def test_windows_over_many_batches_never_exceed_batch(spark):
     exact = sum(1 for k in streamed if streamed[k].rides == batch[k].rides and abs(streamed[k].bias - batch[k].bias) < 1e-9)
     assert exact >= 0.9 * len(streamed)
     assert jobs.late_rows(q) >= 0
+
+
+def test_current_state_update_is_idempotent(spark):
+    from streamfeatures.streaming.sinks import current_state_table
+
+    path = data_dir("sf0.01")
+    ws = Workspace(spark, "test_state")
+    windows_table, _ = jobs.run_city_bias_stream(spark, path, ws)
+    def latest():
+        return read_table_stream(spark, windows_table).groupBy("city").agg(
+            F.max_by("bias", "window_end").alias("latest_bias")
+        )
+
+    target = f"{ws.root}/state/latest"
+    drain(current_state_table(latest(), target, ws.checkpoint("latest")))
+    first = rows_of(spark.read.parquet(target))
+    # The same input again, from a fresh checkpoint: the table is rewritten, not appended to.
+    drain(current_state_table(latest(), target, ws.checkpoint("latest_again")))
+    assert rows_of(spark.read.parquet(target)) == first
+    assert_same(first, rows_of(rides.city_bias_latest(spark, path)))
