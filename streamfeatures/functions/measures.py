@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 
 # Units an estimate error can be reported in, as seconds per unit. "raw" keeps
-# the original job's arithmetic, which subtracts a duration in seconds from an
+# the published bias's arithmetic, which subtracts a duration in seconds from an
 # estimate in minutes without converting; "minutes" converts both to minutes.
 ERROR_UNITS = {"raw": 1, "minutes": 60}
 
@@ -69,7 +69,7 @@ def duration_secs(start_epoch: str | Column, end_epoch: str | Column) -> Column:
 def scaled_error(estimate: str | Column, duration: str | Column, unit: str) -> Column:
     """Estimate minus actual length, as an exact integer in 1/scale units.
 
-    With ``unit='raw'`` this is ``estimate - duration`` (the original job's
+    With ``unit='raw'`` this is ``estimate - duration`` (the published bias's
     mix of minutes and seconds); with ``unit='minutes'`` it is
     ``estimate * 60 - duration``, the error in seconds, which divided by 60 is
     the error in minutes. Keeping it integral lets sums stay exact.

@@ -146,7 +146,7 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("hour", "records", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
 
 
-# Reference SQL (DuckDB dialect) over views named like the tables.
+# SQL statements (DuckDB dialect) over views named like the tables.
 SHARD_LOAD_SQL = """
 WITH r AS (SELECT 'start' AS stream, * FROM start_records UNION ALL SELECT 'end', * FROM end_records)
 SELECT stream, shard_id, count(*) AS records, sum(octet_length(data)) AS payload_bytes,

@@ -1,6 +1,6 @@
 """Producers: synthetic ride starts and ends, and publishing rows as records.
 
-The generator parameters are the original producers' settings: 100,000 rows
+The default generator parameters are the demo feed's settings: 100,000 rows
 in 20 partitions, five-minute steps, estimates from 10 to 15 and seven cities
 in turn. Publishing writes one JSON record per row keyed by ride id.
 """
@@ -25,7 +25,7 @@ START_END = datetime(2023, 12, 31, 0, 0, 0, tzinfo=timezone.utc)
 END_BEGIN = datetime(2023, 1, 2, 0, 9, 10, tzinfo=timezone.utc)
 END_END = datetime(2026, 12, 31, 0, 0, 0, tzinfo=timezone.utc)
 ESTIMATE_RANGE = (10, 15)
-# The seven cities the original start producer cycles through, in its order.
+# The seven cities the demo start feed cycles through, in this order.
 CITIES = ["SF", "LA", "NYC", "Miami", "Austin", "Chicago", "Detroit"]
 SEED = 42
 SHARDS = 8
@@ -59,12 +59,12 @@ def generate_ends(spark: SparkSession, like: DataFrame, rows: int = ROWS, partit
 
 
 def generate_ride_starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic starts with the original producer's parameters, in ride_starts' schema."""
+    """Synthetic starts with the default generator parameters, in ride_starts' schema."""
     return generate_starts(spark, tables.ride_starts(spark, data_dir))
 
 
 def generate_ride_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic ends with the original producer's parameters, in ride_ends' schema."""
+    """Synthetic ends with the default generator parameters, in ride_ends' schema."""
     return generate_ends(spark, tables.ride_ends(spark, data_dir))
 
 
@@ -78,8 +78,8 @@ def to_records(rows: DataFrame, wire: dict[str, str], key: str = "ride_id", incl
     ``data`` the row as UTF-8 JSON. Rows with a NULL key are spread over a few
     fixed keys by a hash of the payload, so they do not make one hot key.
 
-    ``include_copy`` adds the nested ``json`` object the original producers
-    sent: every field again, as text. Consumers ignore it, so it is off by
+    ``include_copy`` adds a nested ``json`` object holding every field again,
+    as text, as some producers send it. Consumers ignore it, so it is off by
     default.
     """
     fields = {w: F.col(c) for w, c in wire.items()}

@@ -276,7 +276,7 @@ def dedup_end_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_records(tables.end_records(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over views named start_records and
+# SQL statements (DuckDB dialect) over views named start_records and
 # end_records: the record streams parsed as the ingest jobs parse them
 # (strict starts, whose payloads are promised well typed; lenient ends, where
 # only a JSON integer RideID counts, or also a quoted decimal string).

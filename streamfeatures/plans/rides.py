@@ -13,8 +13,9 @@ city_bias_windows  mean error per city, 30-min windows by 1 minute     silver
 city_bias_latest   bias of each city's newest closed window            gold
 =================  ==================================================  ======
 
-The error unit is explicit. ``unit='raw'`` keeps the original job's arithmetic,
-which subtracts seconds from minutes; ``unit='minutes'`` converts the duration
+The error unit is explicit. ``unit='raw'`` subtracts the duration in seconds from
+the estimate in minutes without converting, the unit the published bias has
+always carried; ``unit='minutes'`` converts the duration
 to minutes first. Sums are carried as exact integers and divided once.
 """
 
@@ -418,7 +419,7 @@ def feature_key_violations(
     return bad.select(city.alias("city"), "window_end", "rows")
 
 
-# Reference SQL (DuckDB dialect) stating what the ride queries return, over
+# SQL statements (DuckDB dialect) stating what the ride queries return, over
 # views named ride_starts and ride_ends. Timestamps come out as naive UTC.
 # $SCALE is 1 for the raw unit and 60 for minutes.
 _KEPT_PAIRS_SQL = """

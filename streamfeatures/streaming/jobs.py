@@ -32,7 +32,7 @@ from streamfeatures.streaming.sinks import (
     set_table_metadata,
 )
 
-REFERENCE_DELAY = timedelta(seconds=10)
+SCAN_DELAY = timedelta(seconds=10)
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -120,11 +120,11 @@ def run_matched_rides(
 ) -> tuple[str, int]:
     """Stream-stream interval join into the bronze ``rides`` table (partitioned by city).
 
-    Unbounded (the original job): no watermark, so join state grows with the
+    Unbounded (the default): no watermark, so join state grows with the
     input. Bounded: a lower bound ``end_ts >= start_ts`` plus 10-second
     watermarks on both sides let Spark evict join state.
     """
-    delay = REFERENCE_DELAY if bounded else None
+    delay = SCAN_DELAY if bounded else None
     lower = timedelta(0) if bounded else None
     starts, ends = stream_pairs(spark, data_dir, delay, max_files_per_trigger, starts_path, ends_path)
     pairs = rides.enforce(rides.pair_rides(starts, ends, lower), [rides.null_columns_rule()])
@@ -211,7 +211,7 @@ def watermarked_landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = Workspace(spark, "landing_scan")
     stream = read_file_stream(spark, _path(data_dir, tables.RIDE_STARTS)).withWatermark(
-        "start_ts", _delay(REFERENCE_DELAY)
+        "start_ts", _delay(SCAN_DELAY)
     )
     table = ws.table("starts_scan")
     drain(append_table(stream.select(*rides.START_COLUMNS), table, ws.checkpoint("starts_scan")))
