@@ -219,11 +219,27 @@ def watermarked_landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Whole chains.
-def _ingest_both(spark: SparkSession, data_dir: str, ws: Workspace, quoted_ids: bool) -> tuple[DataFrame, DataFrame]:
-    starts = ingest(spark, read_record_stream(spark, _path(data_dir, tables.START_RECORDS)), rec.parse_starts, ws, "starts")
+def ingest_pair(
+    spark: SparkSession, start_source: str, end_source: str, ws: Workspace, quoted_ids: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest both record streams into ``starts`` and ``ends`` landing tables.
+
+    The two queries are independent, so both start before either is drained.
+    """
     parse_end = rec.parse_ends_quoted_ids if quoted_ids else rec.parse_ends
-    ends = ingest(spark, read_record_stream(spark, _path(data_dir, tables.END_RECORDS)), parse_end, ws, "ends")
-    return spark.table(starts), spark.table(ends)
+    queries = [
+        append_table(rec.parse_starts(read_record_stream(spark, start_source)), ws.table("starts"), ws.checkpoint("starts")),
+        append_table(parse_end(read_record_stream(spark, end_source)), ws.table("ends"), ws.checkpoint("ends")),
+    ]
+    for query in queries:
+        drain(query)
+    return spark.table(ws.table("starts")), spark.table(ws.table("ends"))
+
+
+def _ingest_both(spark: SparkSession, data_dir: str, ws: Workspace, quoted_ids: bool) -> tuple[DataFrame, DataFrame]:
+    return ingest_pair(
+        spark, _path(data_dir, tables.START_RECORDS), _path(data_dir, tables.END_RECORDS), ws, quoted_ids
+    )
 
 
 def records_to_city_bias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,9 +291,8 @@ def generated_rides_city_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = produce.generate_ends(spark, tables.ride_ends(spark, data_dir))
     produce.publish_records(produce.to_records(starts, produce.START_WIRE), f"{ws.root}/start_records")
     produce.publish_records(produce.to_records(ends, produce.END_WIRE), f"{ws.root}/end_records")
-    landed_starts = ingest(spark, read_record_stream(spark, f"{ws.root}/start_records"), rec.parse_starts, ws, "starts")
-    landed_ends = ingest(spark, read_record_stream(spark, f"{ws.root}/end_records"), rec.parse_ends, ws, "ends")
-    run = run_city_bias_job(spark, spark.table(landed_starts), spark.table(landed_ends), ws, "raw", publish=False)
+    landed_starts, landed_ends = ingest_pair(spark, f"{ws.root}/start_records", f"{ws.root}/end_records", ws)
+    run = run_city_bias_job(spark, landed_starts, landed_ends, ws, "raw", publish=False)
     return spark.table(run.tables["city_bias_latest"])
 
 
