@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamfeatures.functions.payloads import columns_to_map, encode_json
 from streamfeatures.sources import tables
 from streamfeatures.sources.generate import CycleValues, RowIndex, TimeSteps, UniformInt, generate_table
-from streamfeatures.streaming.sinks import Workspace
+from streamfeatures.streaming.sinks import Workspace, state_partitions
 
 ROWS = 100_000
 PARTITIONS = 20
@@ -108,7 +108,8 @@ def publish_record_stream(
         out = routed.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if available_now:
         out = out.trigger(availableNow=True)
-    return out.start()
+    with state_partitions(records.sparkSession, None):
+        return out.start()
 
 
 def publish_records(records: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,30 @@ def create_namespace(spark: SparkSession, schema: str, location: str | None = No
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{where}")
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new streaming query: the cluster's parallelism,
+    capped by ``spark.sql.shuffle.partitions``."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with ``partitions`` shuffle and state partitions.
+
+    A query copies the session's settings when it starts and its checkpoint
+    keeps the partition count from the first start on, so the session
+    setting is changed only around ``start()`` and then restored.
+    """
+    n = partitions or default_state_partitions(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def append_table(
     stream: DataFrame,
     table: str,
@@ -66,11 +91,14 @@ def append_table(
     query_name: str | None = None,
     available_now: bool = True,
     trigger_interval: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream to a named table; a restart resumes from the checkpoint.
 
     The file sink commits each micro-batch exactly once, so stopping and
     restarting on the same checkpoint neither loses nor repeats rows.
+    ``partitions`` sets the state partitions of a new query (see
+    :func:`state_partitions`).
     """
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
@@ -81,7 +109,8 @@ def append_table(
         writer = writer.trigger(availableNow=True)
     elif trigger_interval:
         writer = writer.trigger(processingTime=trigger_interval)
-    return writer.toTable(table)
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.toTable(table)
 
 
 def drain(query: StreamingQuery, timeout_secs: int = DRAIN_TIMEOUT_SECS) -> StreamingQuery:
@@ -128,6 +157,7 @@ def current_state_table(
     checkpoint: str,
     fmt: str = DEFAULT_FORMAT,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep one replaceable row per key: each micro-batch overwrites the table
     with the full current state of a keyed aggregate (complete mode).
@@ -142,7 +172,8 @@ def current_state_table(
     writer = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(overwrite)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def set_table_metadata(spark: SparkSession, table: str, tier: str, description: str) -> None:
