@@ -84,17 +84,28 @@ def generate_table(spark: SparkSession, specs: Sequence, rows: int, partitions:
 
 
 def generate_stream(
-    spark: SparkSession, specs: Sequence, rows_per_batch: int = 1, seed: int = 0, start_time_ms: int = 0
+    spark: SparkSession,
+    specs: Sequence,
+    rows_per_batch: int = 1,
+    seed: int = 0,
+    start_time_ms: int = 0,
+    rows_per_second: int | None = None,
 ) -> DataFrame:
-    """The same specs as an unbounded stream, ``rows_per_batch`` rows per micro-batch.
+    """The same specs as an unbounded stream.
 
-    Uses the repeatable ``rate-micro-batch`` source: its ``value`` column is
-    the row index, so streamed rows equal generated table rows.
+    By default the repeatable ``rate-micro-batch`` source emits
+    ``rows_per_batch`` rows per micro-batch; with ``rows_per_second`` the
+    wall-clock ``rate`` source paces rows in real time instead, as a live
+    demo feed does. Either way the source's ``value`` column is the row
+    index, so streamed rows equal generated table rows.
     """
-    source = (
-        spark.readStream.format("rate-micro-batch")
-        .option("rowsPerBatch", str(rows_per_batch))
-        .option("startTimestamp", str(start_time_ms))
-        .load()
-    )
+    if rows_per_second:
+        source = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    else:
+        source = (
+            spark.readStream.format("rate-micro-batch")
+            .option("rowsPerBatch", str(rows_per_batch))
+            .option("startTimestamp", str(start_time_ms))
+            .load()
+        )
     return source.select(*[s.column(F.col("value"), seed) for s in specs])
