@@ -1,7 +1,8 @@
 """Which city bias windows the zero-delay streaming job drops or undercounts
 because their rides arrive late.
 
-Arrival model: the landing tables hold rows in arrival order. Each row's
+Arrival model: the landing tables hold rows in arrival order (file by file,
+rows in file order). Each row's
 arrival clock is the greatest event time its table has shown up to and
 including that row (a clock that only moves forward as rows arrive). A pair
 is formed when its later row arrives, so its clock is the greater of its two
@@ -29,14 +30,22 @@ MINUTE_US = 60_000_000
 def with_arrival_clock(df: DataFrame, event: str) -> DataFrame:
     """Add ``_clock``: running max of ``event`` over rows in storage order.
 
-    Storage order comes from ``monotonically_increasing_id``, which grows
-    with file split and row position.
+    Storage order is (file path, row index within the file), read from the
+    file source's ``_metadata`` columns, so it does not depend on how Spark
+    packs files into partitions. The running maximum is the bucketed prefix
+    maximum of :func:`prior_max` (buckets of 2^20 rows of one file).
     """
-    ordered = df.withColumn("_pos", F.monotonically_increasing_id()).withColumn("_all", F.lit(0))
-    prior = prior_max(ordered, "_all", ["_pos"], event, bucket=F.floor(F.col("_pos") / F.lit(1 << 20)))
-    joined = ordered.join(prior.select("_pos", "max_seen"), "_pos")
+    ordered = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+        F.lit(0).alias("_all"),
+    )
+    bucket = F.struct(F.col("_file"), F.floor(F.col("_row") / F.lit(1 << 20)))
+    prior = prior_max(ordered, "_all", ["_file", "_row"], event, bucket=bucket)
+    joined = ordered.join(prior.select("_file", "_row", "max_seen"), ["_file", "_row"])
     return joined.withColumn("_clock", F.greatest(F.col("max_seen"), F.col(event))).drop(
-        "_pos", "_all", "max_seen"
+        "_file", "_row", "_all", "max_seen"
     )
 
 
