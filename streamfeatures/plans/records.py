@@ -132,14 +132,6 @@ def end_quarantine_reason() -> Column:
 
 
 # Query entry points.
-def ingest_start_records_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_starts(tables.start_records(spark, data_dir))
-
-
-def ingest_end_records_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_ends(tables.end_records(spark, data_dir))
-
-
 def decode_record_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload of both streams as text; fails on invalid UTF-8."""
     return load_records(spark, data_dir).select(

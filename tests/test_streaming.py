@@ -168,3 +168,28 @@ def test_current_state_update_is_idempotent(spark):
     drain(current_state_table(latest(), target, ws.checkpoint("latest_again")))
     assert rows_of(spark.read.parquet(target)) == first
     assert_same(first, rows_of(rides.city_bias_latest(spark, path)))
+
+
+def test_derived_table_with_rocksdb_state(spark):
+    from streamfeatures.config import use_rocksdb_state_store
+    from streamfeatures.streaming.sinks import derive_table
+
+    path = data_dir("sf0.01")
+    ws = Workspace(spark, "test_derive")
+    drain(append_table(jobs.read_file_stream(spark, f"{path}/start_records.parquet"), ws.table("raw"), ws.checkpoint("raw")))
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    use_rocksdb_state_store(spark)
+    try:
+        query = derive_table(spark, ws.table("raw"), jobs.dedup_record_stream, ws.table("dedup"), ws.checkpoint("dedup"))
+        drain(query)
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+    assert_same(rows_of(spark.table(ws.table("dedup"))), rows_of(records.dedup_start_records(spark, path)))
+
+
+def test_violation_counts_report(spark):
+    from streamfeatures.operators.quality import violation_counts
+
+    pairs = rides.pair_rides(*rides.load(spark, data_dir("sf0.01")))
+    report = {r.rule: r.violations for r in violation_counts(pairs, [rides.null_columns_rule()]).collect()}
+    assert report == {"null_columns": pairs.count() - rides.matched_rides(spark, data_dir("sf0.01")).count()}
