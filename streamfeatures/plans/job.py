@@ -64,9 +64,9 @@ def run_city_bias_job(
         built = build(previous)
         partition = next(p for n, _, p, _ in STAGES if n == name)
         if partition:
-            # Clustered before the rule is observed: the range partitioner's
-            # sampling pass must not run through the counting step.
-            built = cluster_for_partitioned_write(built, [partition], ["ride_id"])
+            # Clustered before the rule is observed, so the counting step
+            # runs once per row whatever the shuffle does.
+            built = cluster_for_partitioned_write(built, [partition])
         staged, observation = enforce_observed(built, [rule], f"{name}_rule")
         previous = _store(spark, staged.select(*columns), run, name)
         run.violations[rule.name] = int(observation.get.get(rule.name, 0))

@@ -128,7 +128,7 @@ def run_matched_rides(
     lower = timedelta(0) if bounded else None
     starts, ends = stream_pairs(spark, data_dir, delay, max_files_per_trigger, starts_path, ends_path)
     pairs = rides.enforce(rides.pair_rides(starts, ends, lower), [rides.null_columns_rule()])
-    pairs = cluster_for_partitioned_write(pairs, ["city"], ["ride_id"])
+    pairs = cluster_for_partitioned_write(pairs, ["city"])
     table = ws.table("rides")
     query = drain(append_table(pairs, table, ws.checkpoint("rides"), partition_by=["city"]))
     set_table_metadata(spark, table, "bronze", "ride start and end streams joined within one hour, by city")

@@ -40,16 +40,18 @@ class Workspace:
         return f"{self.root}/checkpoints/{name}"
 
 
-def cluster_for_partitioned_write(df: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Range-partition rows on the partition columns plus a spreading key
-    before a partitioned write.
+def cluster_for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
 
     Without it every task writes one file into every partition directory it
-    meets (tasks x directories small files). Range partitioning samples the
-    keys, so each task covers one or a few directories and a directory that
-    holds much of the data (a hot city) is split across many tasks.
+    meets (tasks x directories small files). The ``rebalance`` hint shuffles
+    by the partition columns; in batch, adaptive execution then splits a
+    partition that holds much of the data (a hot city) into advisory-sized
+    pieces and merges small ones, without a sampling pass over the input. In
+    a stream (no adaptive execution) it is a hash shuffle by the partition
+    columns: about one file per directory per micro-batch.
     """
-    return df.repartitionByRange(*[F.col(c) for c in [*partition_by, *spread_by]])
+    return df.hint("rebalance", *partition_by)
 
 
 def create_namespace(spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -163,7 +165,10 @@ def current_state_table(
     with the full current state of a keyed aggregate (complete mode).
 
     Rewriting the same batch again writes the same rows, so an update is safe
-    to repeat. The aggregate's state holds one row per key.
+    to repeat. The aggregate's state holds one row per key. A Parquet
+    overwrite is not atomic: a reader listing the folder mid-write can see it
+    empty, so readers that need atomic swaps should use a transactional
+    table format through ``fmt``.
     """
 
     def overwrite(batch: DataFrame, batch_id: int) -> None:
