@@ -13,7 +13,8 @@ def t(hms: str) -> datetime:
     return datetime.strptime("2024-01-01 " + hms, "%Y-%m-%d %H:%M:%S.%f" if "." in hms else "%Y-%m-%d %H:%M:%S")
 
 
-# Start rows (start_ts, ride_id, estimate_mins, city) and end rows (end_ts, ride_id).
+# Rides made up for the test, one per rule boundary. Start rows are
+# (start_ts, ride_id, estimate_mins, city); end rows are (end_ts, ride_id).
 STARTS = [
     (t("10:00:00"), 1, 12, "SF"),
     (t("10:00:00"), 2, 15, "SF"),
