@@ -28,6 +28,7 @@ from streamfeatures.streaming.sinks import (
     current_state_table,
     drain,
     late_rows,
+    record_late_rows,
     replay_into,
     set_table_metadata,
 )
@@ -132,6 +133,7 @@ def run_matched_rides(
     table = ws.table("rides")
     query = drain(append_table(pairs, table, ws.checkpoint("rides"), partition_by=["city"]))
     set_table_metadata(spark, table, "bronze", "ride start and end streams joined within one hour, by city")
+    record_late_rows(spark, table, late_rows(query))
     return table, late_rows(query)
 
 
@@ -182,6 +184,7 @@ def run_city_bias_stream(
     table = ws.table("city_bias_windows")
     query = drain(append_table(window_stream(stored, unit, delay), table, ws.checkpoint("city_bias_windows")))
     set_table_metadata(spark, table, "silver", "mean ETA error per city over the past 30 minutes, every minute")
+    record_late_rows(spark, table, late_rows(query))
     return table, late_rows(query)
 
 

@@ -187,6 +187,14 @@ def set_table_metadata(spark: SparkSession, table: str, tier: str, description:
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{TIER_PROPERTY}' = '{tier}', 'comment' = '{text}')")
 
 
+LATE_ROWS_PROPERTY = "rows_dropped_as_late"
+
+
+def record_late_rows(spark: SparkSession, table: str, rows: int) -> None:
+    """Record how many rows the query feeding ``table`` dropped as late."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LATE_ROWS_PROPERTY}' = '{int(rows)}')")
+
+
 def table_is_empty(spark: SparkSession, table: str) -> bool:
     return not spark.catalog.tableExists(table) or spark.table(table).isEmpty()
 

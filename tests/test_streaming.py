@@ -193,3 +193,12 @@ def test_violation_counts_report(spark):
     pairs = rides.pair_rides(*rides.load(spark, data_dir("sf0.01")))
     report = {r.rule: r.violations for r in violation_counts(pairs, [rides.null_columns_rule()]).collect()}
     assert report == {"null_columns": pairs.count() - rides.matched_rides(spark, data_dir("sf0.01")).count()}
+
+
+def test_late_rows_are_recorded_on_the_tables(spark):
+    path = data_dir("sf0.01")
+    ws = Workspace(spark, "test_late_property")
+    windows_table, late = jobs.run_city_bias_stream(spark, path, ws)
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {windows_table}").collect()}
+    assert props["rows_dropped_as_late"] == str(late)
+    assert props["quality"] == "silver"
