@@ -192,6 +192,19 @@ def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.groupBy(F.col("doc_id").alias("id")).agg((F.max("quality") == 1).alias("good"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that pass the base rules and the cutoffs learned for them.
+
+    Null and empty texts fail the base rules. All columns are returned as they are.
+    """
+    measured = docs.select(docs[id_column].alias("id"), docs[stratum_column].alias("stratum"), measure(docs[text_column]).alias("counts"))
+    cutoffs = learn_cutoffs(measured, labels)
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    rows = docs.select(row, docs[stratum_column].alias("stratum"), measure(docs[text_column]).alias("counts"))
+    counts = F.col("counts")
+    return rows.where(~failed_base_rules(counts) & within_cutoffs(counts, F.col("stratum"), cutoffs)).select("row.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its counts and verdicts, cutoffs learned per language."""
     docs = read_table(spark, data_dir, "documents")

@@ -96,8 +96,17 @@ def near_duplicate_groups(
     rows has a null component_id. Other columns are ignored.
     """
     hashed = reliable_checkpoint(
-        docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint"))
+        docs.select(docs[id_column].alias("id"), fingerprint(docs[text_column], shingle_words).alias("fingerprint"))
     )
+    groups = fingerprint_groups(hashed, max_distance)
+    return hashed.join(groups, F.col("fingerprint") == F.col("member")).select(
+        F.col("id").alias(id_column), "fingerprint", "component_id"
+    )
+
+
+def fingerprint_groups(hashed: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """For each distinct fingerprint (``member``): its group's ``root`` fingerprint
+    and smallest id. ``hashed`` has the columns id and fingerprint."""
     distinct = hashed.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     links = linked_fingerprints(distinct.select("fingerprint"), max_distance)
     roots = connected_components(links, "a", "b")
@@ -105,10 +114,35 @@ def near_duplicate_groups(
         F.col("fingerprint").alias("member"), "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = rooted.join(groups, "root").select("member", "component_id")
-    return hashed.join(members, F.col("fingerprint") == F.col("member")).select(
-        F.col("id").alias(id_column), "fingerprint", "component_id"
+    return rooted.join(groups, "root").select("member", "root", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group, that with the smallest id.
+
+    All columns are returned as they are. Of rows that repeat the smallest id,
+    one stays, and a group without any id keeps one row too.
+    """
+    text = F.coalesce(docs[text_column], F.lit(""))
+    keys = [docs[id_column].alias("id"), F.xxhash64(text).alias("digest")]
+    hashed = reliable_checkpoint(docs.select(*keys, fingerprint(text).alias("fingerprint")))
+    members = fingerprint_groups(hashed.select("id", "fingerprint"))
+    rows = hashed.groupBy("fingerprint", "id", "digest").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "digest", "copies")).alias("first")
+    kept = reliable_checkpoint(
+        rows.groupBy("fingerprint").agg(first)
+        .join(members, F.col("fingerprint") == F.col("member"))
+        .groupBy("root")
+        .agg(F.min("first").alias("first"))
+        .select(F.col("first.id").alias("kept_id"), F.col("first.digest").alias("kept_digest"), F.col("first.copies").alias("copies"))
     )
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *keys)
+    same = (F.col("digest") == F.col("kept_digest")) & F.col("id").eqNullSafe(F.col("kept_id"))
+    once = keyed.join(kept.where("copies = 1"), same, "left_semi")
+    repeated = kept.where("copies > 1")
+    if not repeated.isEmpty():
+        once = once.union(keyed.join(repeated, same, "left_semi").dropDuplicates(["id", "digest"]))
+    return once.select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
