@@ -47,20 +47,20 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     told = F.struct(F.col("position"), F.coalesce("role", F.lit("")), F.col("role").isNull(), F.coalesce("text", F.lit("")), F.col("text").isNull())
     parts = turns.select("conv_id", "block", "position", "length", F.xxhash64(told, F.lit(1)).alias("a"), F.xxhash64(F.lit(2), told).alias("b"))
     running = Window.partitionBy("conv_id", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    within = parts.select("conv_id", "block", "position", "length", *[_wrapping_sum(c, running).alias(c) for c in "ab"])
-    sums = parts.groupBy("conv_id", "block").agg(*[_wrapping_sum(c).alias(c) for c in "ab"])
+    within = parts.select("conv_id", "block", "position", "length", *[_exact_sum(c, running).alias(c) for c in "ab"])
+    sums = parts.groupBy("conv_id", "block").agg(*[_exact_sum(c).alias(c) for c in "ab"])
     before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
-        F.col("conv_id"), "block", *[F.coalesce(_wrapping_sum(c, before), F.lit(0).cast("decimal(38,0)")).alias(f"{c}0") for c in "ab"]
+        F.col("conv_id"), "block", *[F.coalesce(_exact_sum(c, before), F.lit(0).cast("decimal(28,0)")).alias(f"{c}0") for c in "ab"]
     )
     joined = within.join(offsets, ["conv_id", "block"])
     return joined.select("conv_id", "position", "length", (F.col("a") + F.col("a0")).alias("h1"), (F.col("b") + F.col("b0")).alias("h2"))
 
 
-def _wrapping_sum(column: str, window: Window | None = None) -> Column:
+def _exact_sum(column: str, window: Window | None = None) -> Column:
     """An exact sum of 64-bit hashes, which a bigint could not hold."""
-    total = F.sum(F.col(column).cast("decimal(20,0)" if column in ("a", "b") else "decimal(38,0)"))
-    return (total.over(window) if window is not None else total).cast("decimal(38,0)")
+    total = F.sum(F.col(column).cast("decimal(28,0)"))
+    return (total.over(window) if window is not None else total).cast("decimal(28,0)")
 
 
 def final_conversations(turns: DataFrame) -> DataFrame:
