@@ -46,6 +46,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -53,4 +54,4 @@ def use_rocksdb_state_store(spark: SparkSession) -> None:
     """Keep streaming state (join buffers, open windows) in RocksDB instead of
     the JVM heap, for long runs with large state. Set before the first start
     of a query; its checkpoint records the provider."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfeatures.functions.measures import scaled_error, utc_day_of_week, utc_hour_of_day
@@ -24,7 +24,6 @@ from streamfeatures.plans.rides import kept_pairs, kept_rides, load
 TRAIN_BEFORE = datetime(2024, 3, 13, tzinfo=timezone.utc)
 ANOMALY_Z = 3.5
 DRIFT_Z = 4.0
-DRIFT_MIN_RIDES = 20
 
 
 def estimate_calibration_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +149,12 @@ def duration_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def small_sample_limit(z: float, n: Column) -> Column:
+    """The Student-t limit for ``n`` observations that is as rare as ``z`` is for a
+    normal value (the first terms of its expansion in 1/n)."""
+    return F.lit(z) + F.lit((z**3 + z) / 4) / n + F.lit((5 * z**5 + 16 * z**3 + 3 * z) / 96) / (n * n)
+
+
 def bias_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and hour of ride end: the hour's mean error against the city's
     earlier level, as a z-score, and a drift flag.
@@ -157,8 +162,8 @@ def bias_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     The earlier level is the mean and spread of all kept errors in earlier
     hours, from cumulative sums over the per-city hourly aggregates (one row
     per city and hour, so the running window never sees raw rides).
-    ``z = (bias - baseline) / (sd / sqrt(rides))``; drift when ``|z| > 4``
-    and the hour holds at least 20 rides.
+    ``z = (bias - baseline) / (sd / sqrt(rides))``; drift when ``|z|`` exceeds 4,
+    widened for hours of few rides as Student's t is against the normal.
     """
     kept = kept_rides(*load(spark, data_dir), "minutes")
     err = scaled_error("estimate_mins", "duration_secs", "minutes").cast("double") / F.lit(60.0)
@@ -190,5 +195,5 @@ def bias_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(var > 0, z).alias("z_score"),
     )
     return out.withColumn(
-        "drift", F.coalesce((F.abs("z_score") > F.lit(DRIFT_Z)) & (F.col("rides") >= DRIFT_MIN_RIDES), F.lit(False))
+        "drift", F.coalesce(F.abs("z_score") > small_sample_limit(DRIFT_Z, F.col("rides")), F.lit(False))
     )

@@ -114,9 +114,10 @@ def publish_record_stream(
 
 def publish_records(records: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
     """Route records to shards by a hash of the partition key and append them
-    to a record folder, one set of files per shard."""
+    to a record folder. Adaptive execution splits a large shard over many tasks
+    and merges small ones."""
     shard = F.concat(F.lit("shard-"), F.pmod(F.xxhash64("partition_key"), F.lit(shards)).cast("string"))
-    routed = records.withColumn("shard_id", shard).repartition(shards, "shard_id")
+    routed = records.withColumn("shard_id", shard).hint("rebalance", "shard_id")
     routed.write.mode("append").parquet(path)
     return records
 

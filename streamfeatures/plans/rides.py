@@ -23,10 +23,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfeatures.config import reliable_checkpoint
 from streamfeatures.functions.measures import ERROR_UNITS, epoch_seconds, prediction_error, scaled_error
 from streamfeatures.operators.quality import KEEP, Rule, all_not_null, enforce
 from streamfeatures.operators.temporal import (
@@ -180,11 +180,12 @@ def bias_from_sums(windows: DataFrame, unit: str) -> DataFrame:
     return windows.withColumn("bias", F.col("error_sum") / (F.col("rides") * F.lit(scale)))
 
 
-def cached_panes(errors: DataFrame, unit: str, keys: list[str] | None = None) -> DataFrame:
-    """The pane aggregate, kept (memory, spilling to disk) because both the
-    windows and the global cutoff read it. It holds one row per key and
-    minute however many rides come in, so the join runs once."""
-    return error_panes(errors, unit, keys).persist(StorageLevel.MEMORY_AND_DISK)
+def stored_panes(errors: DataFrame, unit: str, keys: list[str] | None = None) -> DataFrame:
+    """The pane aggregate, written once because both the windows and the global
+    cutoff read it. It holds one row per key and minute however many rides come
+    in, so the join runs once. Unlike a cached plan, which Spark finds again by
+    folder, each call reads the rides that are there at that time."""
+    return reliable_checkpoint(error_panes(errors, unit, keys))
 
 
 def windows_from_panes(panes: DataFrame, unit: str, keys: list[str] | None = None) -> DataFrame:
@@ -197,7 +198,7 @@ def closed_bias_windows(
     errors: DataFrame, unit: str, delay: timedelta = timedelta(0), keys: list[str] | None = None
 ) -> tuple[DataFrame, Column]:
     """Closed windows and the cutoff that closed them (a scalar subquery)."""
-    panes = cached_panes(errors, unit, keys)
+    panes = stored_panes(errors, unit, keys)
     cutoff = closing_point(panes, "max_end_ts", delay)
     return closed_windows(windows_from_panes(panes, unit, keys), "window_end", cutoff), cutoff
 
@@ -208,7 +209,7 @@ def bias_windows(errors: DataFrame, unit: str, delay: timedelta = timedelta(0),
     A window is closed when its end is at or before the greatest end_ts among
     kept pairs minus ``delay``: the point a streaming watermark reaches once
     all input is in. The cutoff is a scalar subquery, one global value, over
-    the same cached pane aggregate as the windows.
+    the same stored pane aggregate as the windows.
     """
     return closed_bias_windows(errors, unit, delay, keys)[0]
 
@@ -331,19 +332,21 @@ def expectation_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = drop_rules("raw")
     tagged = staged.withColumn("_failed", first_failed_rule(rules))
     kept = F.col("_failed").isNull()
-    panes = pane_aggregate(
-        tagged,
-        "end_ts",
-        ["city"],
-        WINDOW_SLIDE,
-        {
-            "error_sum": F.when(kept, scaled_error("estimate_mins", "duration_secs", "raw")),
-            **{f"_v_{r.name}": (F.col("_failed") == F.lit(r.name)).cast("bigint") for r in rules},
-            "_kept": kept.cast("bigint"),
-        },
-        count_name="_pairs",
-        maxes={"max_end_ts": F.when(kept, F.col("end_ts"))},
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    panes = reliable_checkpoint(
+        pane_aggregate(
+            tagged,
+            "end_ts",
+            ["city"],
+            WINDOW_SLIDE,
+            {
+                "error_sum": F.when(kept, scaled_error("estimate_mins", "duration_secs", "raw")),
+                **{f"_v_{r.name}": (F.col("_failed") == F.lit(r.name)).cast("bigint") for r in rules},
+                "_kept": kept.cast("bigint"),
+            },
+            count_name="_pairs",
+            maxes={"max_end_ts": F.when(kept, F.col("end_ts"))},
+        )
+    )
     kept_panes = panes.filter(F.col("_kept") > 0).select("city", "pane", "error_sum", F.col("_kept").alias("rides"))
     windows = closed_windows(windows_from_panes(kept_panes, "raw"), "window_end", closing_point(panes, "max_end_ts"))
     null_value = windows.agg(F.count_if(null_value_rule().fails())).scalar()
@@ -393,7 +396,7 @@ def canonical_city_bias_windows(spark: SparkSession, data_dir: str) -> DataFrame
     """
     from streamfeatures.functions.text import canonical_text
 
-    panes = cached_panes(kept_rides(*load(spark, data_dir), "minutes"), "minutes")
+    panes = stored_panes(kept_rides(*load(spark, data_dir), "minutes"), "minutes")
     cutoff = closing_point(panes, "max_end_ts")
     canon = panes.withColumn("city", canonical_text(F.col("city")))
     windows = windows_from_panes(canon, "minutes")

@@ -13,6 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset is a folder of part files, asked of the store that holds it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(place).isDirectory()
+
+
 def read_file_stream(
     spark: SparkSession,
     path: str,
@@ -27,7 +34,7 @@ def read_file_stream(
     the data once, as a streaming file source needs it fixed.
     """
     folder, pattern = path, None
-    if os.path.splitext(path.rstrip("/"))[1]:
+    if not is_folder(spark, path):
         folder, pattern = os.path.dirname(path.rstrip("/")), os.path.basename(path.rstrip("/"))
     schema = spark.read.format(fmt).options(**(options or {})).load(path).schema
     reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))

@@ -300,8 +300,10 @@ def generated_rides_city_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_log(df: DataFrame, path: str, files: int, order: list[str]) -> str:
-    """Write a table as a log of ``files`` files split along ``order``, the
-    way a stream hands a consumer successive segments."""
+    """Write a table as a log of ``files`` files (more if it is read in more
+    partitions) split along ``order``, the way a stream hands a consumer
+    successive segments."""
+    files = max(files, df.rdd.getNumPartitions())
     df.repartitionByRange(files, *order).write.mode("errorifexists").parquet(path)
     return path
 
@@ -345,17 +347,13 @@ def restart_ride_ingest(spark: SparkSession, data_dir: str, stops: int = 3, file
 
 
 # Record-stream monitors as streams.
-def dedup_record_stream(stream: DataFrame, delay: timedelta = timedelta(minutes=10)) -> DataFrame:
+def dedup_record_stream(stream: DataFrame) -> DataFrame:
     """Drop re-delivered copies (equal shard and sequence number) from a record stream.
 
-    Copies are equal in every column, arrival time included, so a watermark on
-    ``arrival_ts`` bounds the deduplication state without letting a copy
-    through: the state for a record is kept until the watermark passes its
-    arrival time plus ``delay``.
+    Records may arrive in any order, so there is no watermark: one would drop
+    records that were never seen. The state holds the key of every record.
     """
-    return stream.withWatermark("arrival_ts", _delay(delay)).dropDuplicates(
-        ["shard_id", "sequence_number", "arrival_ts"]
-    ).select(*rec.RECORD_COLUMNS)
+    return stream.dropDuplicates(["shard_id", "sequence_number", "arrival_ts"]).select(*rec.RECORD_COLUMNS)
 
 
 def stream_dedup_start_records(spark: SparkSession, data_dir: str) -> DataFrame:

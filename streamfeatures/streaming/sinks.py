@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamfeatures.config import new_run_dir
+from streamfeatures.config import ROCKSDB_PROVIDER, STATE_STORE, new_run_dir
 
 DEFAULT_FORMAT = "parquet"
-DRAIN_TIMEOUT_SECS = 600
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+WRITE_SPLITS = 16
 TIER_PROPERTY = "quality"
 
 
@@ -47,10 +48,12 @@ def cluster_for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) ->
     meets (tasks x directories small files). The ``rebalance`` hint shuffles
     by the partition columns; in batch, adaptive execution then splits a
     partition that holds much of the data (a hot city) into advisory-sized
-    pieces and merges small ones, without a sampling pass over the input. In
-    a stream (no adaptive execution) it is a hash shuffle by the partition
-    columns: about one file per directory per micro-batch.
+    pieces and merges small ones, without a sampling pass over the input. A
+    stream has no adaptive execution, so there each partition is spread over up
+    to WRITE_SPLITS tasks by a hash of the row.
     """
+    if df.isStreaming:
+        return df.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(WRITE_SPLITS)))
     return df.hint("rebalance", *partition_by)
 
 
@@ -61,27 +64,33 @@ def create_namespace(spark: SparkSession, schema: str, location: str | None = No
 
 
 def default_state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new streaming query: the cluster's parallelism,
-    capped by ``spark.sql.shuffle.partitions``."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """State partitions for a new streaming query: what the session sets as
+    ``spark.sql.shuffle.partitions``, or the cluster's parallelism where that is
+    left at Spark's own default."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if configured != 200 or spark.sparkContext.getConf().contains(SHUFFLE_PARTITIONS):
+        return configured
     return max(1, min(configured, spark.sparkContext.defaultParallelism))
 
 
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
-    """Start queries with ``partitions`` shuffle and state partitions.
+    """Start queries with ``partitions`` shuffle and state partitions, and with
+    their state in RocksDB rather than on the JVM heap.
 
     A query copies the session's settings when it starts and its checkpoint
-    keeps the partition count from the first start on, so the session
-    setting is changed only around ``start()`` and then restored.
+    keeps both from the first start on, so the session's own settings are
+    changed only around ``start()`` and then restored.
     """
-    n = partitions or default_state_partitions(spark)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    wanted = {SHUFFLE_PARTITIONS: str(partitions or default_state_partitions(spark)), STATE_STORE: ROCKSDB_PROVIDER}
+    before = {key: spark.conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def append_table(
@@ -115,10 +124,12 @@ def append_table(
         return writer.toTable(table)
 
 
-def drain(query: StreamingQuery, timeout_secs: int = DRAIN_TIMEOUT_SECS) -> StreamingQuery:
-    """Wait for an available-now query to finish; stop it and fail on timeout."""
-    finished = query.awaitTermination(timeout_secs)
-    if not finished:
+def drain(query: StreamingQuery, timeout_secs: int | None = None) -> StreamingQuery:
+    """Wait for an available-now query to finish, however long it takes; with
+    ``timeout_secs``, stop it and fail after that time."""
+    if timeout_secs is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_secs):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_secs}s")
     error = query.exception()
@@ -171,6 +182,9 @@ def current_state_table(
     table format through ``fmt``.
     """
 
+    # Readers find a table even if no row ever comes in.
+    stream.sparkSession.createDataFrame([], stream.schema).write.mode("ignore").format(fmt).save(table_path)
+
     def overwrite(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(table_path)
 
@@ -191,8 +205,10 @@ LATE_ROWS_PROPERTY = "rows_dropped_as_late"
 
 
 def record_late_rows(spark: SparkSession, table: str, rows: int) -> None:
-    """Record how many rows the query feeding ``table`` dropped as late."""
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LATE_ROWS_PROPERTY}' = '{int(rows)}')")
+    """Add to the number of rows that the queries feeding ``table`` dropped as late."""
+    known = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    total = int(known.get(LATE_ROWS_PROPERTY, 0)) + int(rows)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LATE_ROWS_PROPERTY}' = '{total}')")
 
 
 def table_is_empty(spark: SparkSession, table: str) -> bool:
