@@ -8,7 +8,7 @@ fits. Positions found to be dead ends are remembered, which bounds the work by
 the number of matches.
 
 Texts are first cut where no vocabulary piece can reach across (before a run
-of spaces, around line breaks), and the ids of recurring cuts are kept in a
+of spaces, around line breaks, between Latin letters and other signs), and the ids of recurring cuts are kept in a
 bounded cache per Python worker.
 """
 
@@ -28,6 +28,7 @@ from sentencepiece import sentencepiece_model_pb2
 from streamfeatures.sources.tables import read_table
 
 SPACE = "▁"
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_CUTS = 600_000
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -80,12 +81,12 @@ class BpeModel:
 
     def _cut_pattern(self) -> re.Pattern:
         """Cuts at places that no piece of the vocabulary reaches across."""
-        longer = [p for p in self.scores if len(p) > 1]
-        if any(SPACE in p.lstrip(SPACE) for p in longer):
+        longer = [p.lstrip(SPACE) for p in self.scores if len(p) > 1]
+        if any(SPACE in p or "\n" in p for p in longer):
             return re.compile(r"(?s).+")
-        if any("\n" in p for p in longer):
-            return re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        return re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
+        if any(re.search(f"[{LATIN}][^{LATIN}]|[^{LATIN}][{LATIN}]", p) for p in longer):
+            return re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+")
+        return re.compile(f"{SPACE}*(?:[{LATIN}]+|[^{LATIN}{SPACE}\n]+)|{SPACE}+|\n+")
 
     def merge(self, text: str) -> list[str]:
         """Merge characters into pieces by score, the leftmost of equals first."""
