@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -139,7 +140,7 @@ class BpeModel:
         for piece in self.segment(cut):
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        packed = np.array(ids, dtype=np.int32).tobytes()
+        packed = array("i", ids).tobytes()
         if len(cut) <= 64:
             if len(self.cache) >= CACHED_CUTS:
                 self.cache.clear()
@@ -184,15 +185,35 @@ def encode(text: Column, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         bpe = load_model(model)
-        packed = [bpe.encode(t) for t in texts.to_pylist()]
-        offsets = np.zeros(len(packed) + 1, dtype=np.int32)
-        np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), dtype=np.int32))
+        return id_lists([bpe.encode(t) for t in texts.to_pylist()])
 
     # Marked nondeterministic so that a plan using the ids twice encodes once.
     return token_ids.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
+def id_lists(packed: list[bytes]) -> pa.Array:
+    """Packed ids of several texts as one array of lists."""
+    offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), dtype=np.int32))
+
+
+def round_trip(text: Column, model: bytes) -> Column:
+    """Struct of a text's ``ids`` and of the text ``decoded`` from them.
+
+    Does both in one pass, so that the ids of long texts do not travel to the
+    Python workers again.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = load_model(model)
+        packed = [bpe.encode(t) for t in texts.to_pylist()]
+        decoded = pa.array([bpe.decode(np.frombuffer(p, dtype=np.int32).tolist()) for p in packed], pa.string())
+        return pa.StructArray.from_arrays([id_lists(packed), decoded], ["ids", "decoded"])
+
+    return both.asNondeterministic()(F.coalesce(text, F.lit("")))
+
+
 def decode(ids: Column, model: bytes) -> Column:
     """The text of token ids; null and empty arrays give an empty text."""
 
@@ -211,10 +232,12 @@ def tokenized_documents(spark: SparkSession, data_dir: str, model_path: str | No
     commas) and decoded_sha256. A null text counts as empty.
     """
     model = read_model(model_path)
-    tokens = read_table(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), model).alias("ids"))
+    docs = read_table(spark, data_dir, "documents")
+    tokens = docs.select("doc_id", round_trip(F.col("text"), model).alias("tokens"))
+    ids = F.col("tokens.ids")
     return tokens.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.decoded"), 256).alias("decoded_sha256"),
     )
