@@ -48,6 +48,8 @@ def test_encoding_odd_rows(spark):
     for text, encoded, back in rows:
         assert back == (text or "").replace("▁", " ")
         assert (encoded == []) == (not text)
+    both = odd_docs(spark).select(sentencepiece_text.round_trip(F.col("text"), model).alias("r")).select("r.ids", "r.decoded").collect()
+    assert [tuple(r) for r in both] == [(r["ids"], r["back"]) for r in rows]
 
 
 def test_repeated_words_against_brute_force():
