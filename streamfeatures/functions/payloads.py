@@ -7,7 +7,8 @@ Everything here is a native Spark expression (no Python per row).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,12 +28,13 @@ END_FIELDS = {
 
 # Timestamps travel as zone-less UTC wall-clock text with microseconds.
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
 # Quoted ride ids accepted by the shared-schema end parser: optional minus, digits.
-DECIMAL_ID_PATTERN = r"^-?[0-9]+$"
+DECIMAL_ID_PATTERN = r"^-?[0-9]+\z"
 
-
-def wire_schema(fields: Mapping[str, tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType([T.StructField(name, dtype, True) for name, (_, dtype) in fields.items()])
+# Standard JSON only; by default Spark also reads single quotes and NaN.
+STANDARD_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "_end"
 
 
 def decode_utf8(data: Column) -> Column:
@@ -45,22 +47,66 @@ def try_decode_utf8(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def parse_json(text: Column, schema: T.StructType, strict: bool) -> Column:
-    """Parse one JSON object per row into a struct.
+def _exactly_one(text: Column, kind: T.DataType) -> Column:
+    """The text read as one JSON object, NULL if it is anything else.
+
+    Spark's JSON reader ignores what follows the first value. So the text is
+    read as the first element of an array whose second holds a hash of the
+    text: only a text that is exactly one value leaves that hash in its place.
+    """
+    mark = F.xxhash64(text).cast("string")
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(array, T.ArrayType(kind), STANDARD_JSON)
+    # The lambda names the parsed array, so that it is parsed once.
+    whole = lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))[END_MARK] == mark), F.get(p, F.lit(0)))
+    return F.get(F.transform(F.array(parsed), whole), F.lit(0))
+
+
+def parse_object(text: Column, fields: Iterable[str]) -> Column:
+    """The named top-level fields of a payload, each as a variant in a struct.
+
+    NULL unless the text is exactly one JSON object. A missing field is NULL and
+    a JSON null a variant null; of a repeated name the last value counts.
+    """
+    members = [T.StructField(name, T.VariantType()) for name in fields]
+    return _exactly_one(text, T.StructType([*members, T.StructField(END_MARK, T.StringType())]))
+
+
+def parse_fields(text: Column) -> Column:
+    """All top-level fields of a payload as a map to text; NULL unless it is exactly one JSON object."""
+    return _exactly_one(text, T.MapType(T.StringType(), T.StringType()))
+
 
-    Strict (FAILFAST): a malformed text or a mistyped field fails the query.
-    Lenient (PERMISSIVE): a mistyped field becomes NULL and text that is not a
-    JSON object gives a struct of NULLs. In both modes missing fields are NULL,
-    extra fields are ignored and empty text gives NULL. Zone-less timestamps
-    are read as UTC whatever the session time zone.
+def typed_value(value: Column, dtype: T.DataType) -> Column:
+    """A variant as ``dtype``, NULL unless its JSON type fits.
+
+    Numbers must be JSON integers within range, text a JSON string, and
+    timestamps text read as UTC whatever the session time zone.
     """
-    options = {"mode": "FAILFAST" if strict else "PERMISSIVE", "timeZone": "UTC"}
-    return F.from_json(text, schema, options)
+    json_type = F.schema_of_variant(value)
+    if isinstance(dtype, T.IntegralType):
+        return F.when(json_type == "BIGINT", F.try_variant_get(value, "$", dtype.simpleString()))
+    text = F.when(json_type == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(dtype, T.TimestampType):
+        return F.when(text.rlike(TIMESTAMP_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return text
 
 
 def typed_columns(parsed: Column, fields: Mapping[str, tuple[str, T.DataType]]) -> list[Column]:
-    """Flatten a parsed payload struct into the typed, renamed columns."""
-    return [parsed.getField(wire).alias(name) for wire, (name, _) in fields.items()]
+    """The fields of :func:`parse_object` as typed, renamed columns."""
+    return [typed_value(parsed[wire], dtype).alias(name) for wire, (name, dtype) in fields.items()]
+
+
+def has_misfit(parsed: Column, text: Column, fields: Mapping[str, tuple[str, T.DataType]]) -> Column:
+    """TRUE when a field holds a value, other than null, that does not fit its column type."""
+
+    def misfit(wire: str, dtype: T.DataType) -> Column:
+        value = parsed[wire]
+        # An object that repeats a name has no variant: it reads as missing, but the text has it.
+        present = F.when(value.isNull(), json_field_text(text, f"$.{wire}").isNotNull()).otherwise(~F.is_variant_null(value))
+        return present & typed_value(value, dtype).isNull()
+
+    return reduce(lambda a, b: a | b, [misfit(wire, dtype) for wire, (_, dtype) in fields.items()])
 
 
 def decimal_text_to_long(text: Column) -> Column:
@@ -114,19 +160,6 @@ def field_of(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def is_object(v: Column, text: Column) -> Column:
-    """TRUE when the text is one JSON object."""
-    return F.when(v.isNotNull(), F.schema_of_variant(v).startswith("OBJECT")).otherwise(is_json_object(text))
-
-
-def has_value(v: Column, text: Column, name: str) -> Column:
-    """TRUE when the field is present with a non-null value."""
-    field = field_of(v, name)
-    return F.when(v.isNotNull(), field.isNotNull() & ~F.is_variant_null(field)).otherwise(
-        json_field_text(text, f"$.{name}").isNotNull()
-    )
-
-
 def field_text(v: Column, text: Column, path: str) -> Column:
     """The field as text: strings unescaped, numbers in decimal, NULL when missing or null."""
     return F.when(v.isNotNull(), F.try_variant_get(v, path, "string")).otherwise(json_field_text(text, path))

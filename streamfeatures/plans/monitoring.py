@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from streamfeatures.config import reliable_checkpoint
 from streamfeatures.functions.measures import bucket_index, truncate_to
-from streamfeatures.functions.payloads import END_FIELDS, START_FIELDS, decode_utf8, parse_json, wire_schema
 from streamfeatures.operators.temporal import to_micros
-from streamfeatures.plans.records import load_records
+from streamfeatures.plans.records import load_records, parse_ends, parse_starts
 from streamfeatures.sources import tables
 
 MINUTE_US = 60_000_000
@@ -56,25 +55,12 @@ def shard_throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both streams with their parsed event time (start strictly, end leniently)."""
-    start = tables.start_records(spark, data_dir).select(
-        F.lit("start").alias("stream"),
-        "shard_id",
-        "sequence_number",
-        "arrival_ts",
-        parse_json(decode_utf8(F.col("data")), wire_schema(START_FIELDS), strict=True)
-        .getField("Ride_start_time_stamp")
-        .alias("event_ts"),
+    where = ["shard_id", "sequence_number", "arrival_ts"]
+    start = parse_starts(tables.start_records(spark, data_dir), carry=where)
+    end = parse_ends(tables.end_records(spark, data_dir), carry=where)
+    return start.select(F.lit("start").alias("stream"), *where, F.col("start_ts").alias("event_ts")).unionByName(
+        end.select(F.lit("end").alias("stream"), *where, F.col("end_ts").alias("event_ts"))
     )
-    end = tables.end_records(spark, data_dir).select(
-        F.lit("end").alias("stream"),
-        "shard_id",
-        "sequence_number",
-        "arrival_ts",
-        parse_json(decode_utf8(F.col("data")), wire_schema(END_FIELDS), strict=False)
-        .getField("Ride_end_time_stamp")
-        .alias("event_ts"),
-    )
-    return start.unionByName(end)
 
 
 def prior_max(

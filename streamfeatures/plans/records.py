@@ -7,7 +7,7 @@ data``; ``data`` holds one JSON payload. Start records are parsed strictly
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +17,18 @@ from streamfeatures.functions.payloads import (
     END_FIELDS,
     START_FIELDS,
     as_variant,
-    field_text,
-    has_value,
-    is_object,
-    json_type_of,
     decimal_text_to_long,
     decode_utf8,
+    field_text,
+    has_misfit,
     is_json_object,
     json_field_text,
-    parse_json,
+    json_type_of,
+    parse_fields,
+    parse_object,
     try_decode_utf8,
     typed_columns,
-    wire_schema,
+    typed_value,
 )
 from streamfeatures.sources import tables
 
@@ -46,31 +46,47 @@ def payload_text(decoder: Callable[[bytes], str] | None = None) -> Column:
     return F.udf(decoder, T.StringType())(F.col("data"))
 
 
-def parse_starts(records: DataFrame, decoder: Callable[[bytes], str] | None = None) -> DataFrame:
-    """Typed start rows, one per record; any malformed record fails the query."""
-    parsed = parse_json(payload_text(decoder), wire_schema(START_FIELDS), strict=True)
-    return records.select(*typed_columns(parsed, START_FIELDS))
+def _with_object(records: DataFrame, text: Column, fields: dict) -> DataFrame:
+    """Add ``_text`` and ``_object``, staged as columns so that each payload is parsed once."""
+    return records.withColumn("_text", text).withColumn("_object", parse_object(F.col("_text"), fields))
 
 
-def parse_ends(records: DataFrame, decoder: Callable[[bytes], str] | None = None) -> DataFrame:
+def parse_starts(
+    records: DataFrame, decoder: Callable[[bytes], str] | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Typed start rows, one per record; an empty payload gives nulls.
+
+    The query fails on exactly the records that ``start_record_violations`` lists.
+    ``carry`` names columns of ``records`` to keep beside the parsed ones.
+    """
+    views = _with_object(records, payload_text(decoder), START_FIELDS)
+    reason = _object_problem(START_FIELDS)
+    refused = F.raise_error(F.concat(F.lit("start record refused as "), reason, F.lit(": "), F.col("_text")))
+    row = F.when((F.col("_text") != "") & reason.isNotNull(), refused).otherwise(
+        F.struct(*typed_columns(F.col("_object"), START_FIELDS))
+    )
+    return views.select(*carry, row.alias("_row")).select(*carry, "_row.*")
+
+
+def parse_ends(
+    records: DataFrame, decoder: Callable[[bytes], str] | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """Typed end rows, one per record; mistyped fields and broken JSON give NULLs.
 
     A quoted RideID is a mistyped field and so gives a NULL ride_id.
     """
-    parsed = parse_json(payload_text(decoder), wire_schema(END_FIELDS), strict=False)
-    return records.select(*typed_columns(parsed, END_FIELDS))
+    views = _with_object(records, payload_text(decoder), END_FIELDS)
+    return views.select(*carry, *typed_columns(F.col("_object"), END_FIELDS))
 
 
 def parse_ends_quoted_ids(records: DataFrame) -> DataFrame:
     """Typed end rows with one shared schema: RideID may be a JSON integer or
     a JSON string of decimal digits (optional minus) within 64 bits."""
-    schema = T.StructType(
-        [T.StructField("Ride_end_time_stamp", T.TimestampType()), T.StructField("RideID", T.StringType())]
-    )
-    parsed = parse_json(decode_utf8(F.col("data")), schema, strict=False)
-    return records.select(
-        parsed.getField("Ride_end_time_stamp").alias("end_ts"),
-        decimal_text_to_long(parsed.getField("RideID")).alias("ride_id"),
+    ride_id = F.col("_object.RideID")
+    quoted = decimal_text_to_long(typed_value(ride_id, T.StringType()))
+    return _with_object(records, payload_text(), END_FIELDS).select(
+        typed_value(F.col("_object.Ride_end_time_stamp"), T.TimestampType()).alias("end_ts"),
+        F.coalesce(typed_value(ride_id, T.LongType()), quoted).alias("ride_id"),
     )
 
 
@@ -85,49 +101,34 @@ def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(tables.start_records(spark, data_dir), tables.end_records(spark, data_dir))
 
 
-# Checks that say why a record cannot be used, instead of failing the run.
-# Each payload is decoded once, parsed once into a variant (presence and JSON
-# types) and once by the typed parser the ingest uses, so both agree on what
-# is mistyped. The three are staged as columns so every check reads them
-# rather than parsing again.
+# Checks that say why a record cannot be used, instead of failing the run. They
+# read the same parsed object as the ingest, so both agree on every record.
 def with_payload_views(records: DataFrame, fields: dict) -> DataFrame:
-    """Add ``_text`` (decoded or NULL), ``_variant`` and ``_typed`` (lenient parse)."""
-    return (
-        records.withColumn("_text", try_decode_utf8(F.col("data")))
-        .withColumn("_variant", as_variant(F.col("_text")))
-        .withColumn("_typed", parse_json(F.col("_text"), wire_schema(fields), strict=False))
-    )
+    """Add ``_text`` (decoded or NULL) and ``_object`` (its fields, or NULL)."""
+    return _with_object(records, try_decode_utf8(F.col("data")), fields)
 
 
-def _mistyped(field: str) -> Column:
-    """Field present with a non-null value that the typed parser turns into NULL."""
-    return has_value(F.col("_variant"), F.col("_text"), field) & F.col("_typed").getField(field).isNull()
+def _object_problem(fields: dict) -> Column:
+    """Why a payload that is not empty cannot be fully used, or NULL."""
+    parsed = F.col("_object")
+    return F.when(parsed.isNull(), F.lit("malformed")).when(has_misfit(parsed, F.col("_text"), fields), F.lit("bad_type"))
 
 
 def start_violation_reason() -> Column:
     """Why the strict start parser would reject a record, or NULL (reads the payload views)."""
-    v, text = F.col("_variant"), F.col("_text")
-    city_is_text = F.when(v.isNotNull(), json_type_of(v, "City") == F.lit("STRING")).otherwise(F.lit(True))
-    bad_type = has_value(v, text, "City") & ~city_is_text
-    for field in ["Ride_start_time_stamp", "RideID", "Ride_length_estimate_mins"]:
-        bad_type = bad_type | _mistyped(field)
     return (
-        F.when(text.isNull(), F.lit("not_utf8"))
+        F.when(F.col("_text").isNull(), F.lit("not_utf8"))
         .when(F.length("data") == 0, F.lit(None))
-        .when(~is_object(v, text), F.lit("malformed"))
-        .when(bad_type, F.lit("bad_type"))
+        .otherwise(_object_problem(START_FIELDS))
     )
 
 
 def end_quarantine_reason() -> Column:
     """Why an end record cannot be fully used by the lenient parser, or NULL (reads the payload views)."""
-    v, text = F.col("_variant"), F.col("_text")
-    bad_type = _mistyped("Ride_end_time_stamp") | _mistyped("RideID")
     return (
-        F.when(text.isNull(), F.lit("not_utf8"))
+        F.when(F.col("_text").isNull(), F.lit("not_utf8"))
         .when(F.length("data") == 0, F.lit("empty"))
-        .when(~is_object(v, text), F.lit("malformed"))
-        .when(bad_type, F.lit("bad_type"))
+        .otherwise(_object_problem(END_FIELDS))
     )
 
 
@@ -213,25 +214,16 @@ def payload_copy_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level JSON field names per stream: records holding each, and null values.
 
-    Each payload is parsed once into a variant and its top-level fields are
-    exploded with ``variant_explode``. A variant cannot hold an object that
-    repeats a name; those rare records take a slower path that lists the
-    distinct names and looks each one up (the first occurrence counts).
-    Payloads that are not JSON objects add nothing.
+    Of a name repeated within one object the first value counts. Payloads that
+    are not JSON objects add nothing.
     """
-    records = load_records(spark, data_dir)
-    objects = records.select("stream", try_decode_utf8(F.col("data")).alias("t")).withColumn(
-        "v", F.try_parse_json("t")
-    )
-    parsed = objects.filter(F.col("v").isNotNull()).lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
-    fast = parsed.filter(F.col("key").isNotNull()).select(
-        "stream", F.col("key").alias("field"), F.is_variant_null("value").alias("is_null")
+    parsed = load_records(spark, data_dir).select("stream", parse_fields(try_decode_utf8(F.col("data"))).alias("_fields"))
+    # A map finds the first value of a repeated name.
+    described = F.transform(
+        F.array_distinct(F.map_keys("_fields")),
+        lambda name: F.struct(name.alias("field"), F.col("_fields")[name].isNull().alias("is_null")),
     )
-    repeated = objects.filter(F.col("v").isNull() & is_json_object(F.col("t")))
-    names = repeated.select("stream", "t", F.explode(F.array_distinct(F.json_object_keys("t"))).alias("field"))
-    path = F.concat(F.lit("$['"), F.col("field"), F.lit("']"))
-    slow = names.select("stream", "field", F.call_function("get_json_object", F.col("t"), path).isNull().alias("is_null"))
-    return fast.unionByName(slow).groupBy("stream", "field").agg(
+    return parsed.select("stream", F.inline(described)).groupBy("stream", "field").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("is_null").alias("null_values")
     )
 

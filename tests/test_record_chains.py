@@ -109,12 +109,37 @@ def test_start_violation_classes(spark):
         (b'{"City":5}', "bad_type"),
         (b'{"City":"A","City":"B","RideID":"x"}', "bad_type"),
         (b'{"City":"A","City":"B","RideID":5}', None),
+        (b'{"Ride_start_time_stamp":1700000000}', "bad_type"),
+        (b'{"Ride_start_time_stamp":"2020-01-01 25:00:00"}', "bad_type"),
+        (b'{"RideID":7.0}', "bad_type"),
+        (b'{"RideID":{"a":1,"a":2}}', "bad_type"),
+        (b'{"RideID":null,"City":null}', None),
         (b"[1,2]", "malformed"),
+        (b"null", "malformed"),
+        (b"   ", "malformed"),
+        (b"{'RideID':7}", "malformed"),
+        (b'{"RideID":7} xyz', "malformed"),
+        (b'{"RideID":7}] xyz', "malformed"),
+        (b'{"RideID":7},{"RideID":8}', "malformed"),
         (b"\xc3\x28", "not_utf8"),
     ]
     df = spark.createDataFrame([(bytearray(p),) for p, _ in payloads], "data binary")
     views = records.with_payload_views(df.withColumn("i", F.monotonically_increasing_id()), records.START_FIELDS)
     got = [r.reason for r in views.orderBy("i").select(records.start_violation_reason().alias("reason")).collect()]
     assert got == [r for _, r in payloads]
-    with pytest.raises(Exception):
-        records.parse_starts(df.limit(3).filter("length(data) > 2")).collect()
+    # The strict ingest fails on exactly the records that are listed.
+    for payload, reason in payloads:
+        one = records.parse_starts(spark.createDataFrame([(bytearray(payload),)], "data binary"))
+        if reason is None:
+            assert len(one.collect()) == 1
+        else:
+            with pytest.raises(Exception):
+                one.collect()
+
+
+def test_lenient_ends_give_nulls(spark):
+    # Made-up end payloads that are broken or mistyped.
+    payloads = [b'{"Ride_end_time_stamp":1700000000,"RideID":7} xyz', b"{'RideID':7}", b" ", b'{"RideID":"7\\n"}', b'{"Ride_end_time_stamp":5}']
+    df = spark.createDataFrame([(bytearray(p),) for p in payloads], "data binary")
+    for parse in [records.parse_ends, records.parse_ends_quoted_ids]:
+        assert [tuple(r) for r in parse(df).collect()] == [(None, None)] * len(payloads)
