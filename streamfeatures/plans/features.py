@@ -39,9 +39,19 @@ def publish_features(spark, df: DataFrame, table: str, keys: Sequence[str], desc
     """
     check_key(df, keys)
     df.write.mode("errorifexists").format("parquet").saveAsTable(table)
+    _describe_features(spark, table, keys, description)
+    return spark.table(table)
+
+
+def publish_stored_features(spark, table: str, keys: Sequence[str], description: str) -> None:
+    """Check the key of a table that is already stored, then record it there."""
+    check_key(spark.table(table), keys)
+    _describe_features(spark, table, keys, description)
+
+
+def _describe_features(spark, table: str, keys: Sequence[str], description: str) -> None:
     text = description.replace("'", "\\'")
     spark.sql(
         f"ALTER TABLE {table} SET TBLPROPERTIES "
         f"('{PRIMARY_KEY_PROPERTY}' = '{','.join(keys)}', 'comment' = '{text}')"
     )
-    return spark.table(table)

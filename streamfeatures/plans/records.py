@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamfeatures.config import reliable_checkpoint
 from streamfeatures.functions.payloads import (
     END_FIELDS,
     START_FIELDS,
@@ -31,6 +32,7 @@ from streamfeatures.functions.payloads import (
     typed_value,
 )
 from streamfeatures.sources import tables
+from streamfeatures.streaming.sinks import Workspace
 
 START_COLUMNS = ["start_ts", "ride_id", "estimate_mins", "city"]
 END_COLUMNS = ["end_ts", "ride_id"]
@@ -154,10 +156,27 @@ def _rows_with_reason(views: DataFrame, stream: str, reason: Column) -> DataFram
     )
 
 
+def split_end_records(records: DataFrame, quarantine: str, landing: str) -> None:
+    """Write end records that cannot be fully used to the table ``quarantine``
+    with the reason, and the typed rows of all others to ``landing``."""
+    views = with_payload_views(records, END_FIELDS)
+    reason = end_quarantine_reason()
+    # Stored once, so that both tables come from one parse; the payload is kept only where it is wanted.
+    checked = reliable_checkpoint(
+        views.select("shard_id", "sequence_number", reason.alias("reason"), "_text", *typed_columns(F.col("_object"), END_FIELDS))
+        .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("_text")))
+        .drop("_text")
+    )
+    bad = checked.where("reason is not null").select(F.lit("end").alias("stream"), "shard_id", "sequence_number", "reason", "payload")
+    bad.write.format("parquet").saveAsTable(quarantine)
+    checked.where("reason is null").select(*END_COLUMNS).write.format("parquet").saveAsTable(landing)
+
+
 def quarantine_end_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End records the lenient parser cannot fully use, with the reason."""
-    views = with_payload_views(tables.end_records(spark, data_dir), END_FIELDS)
-    return _rows_with_reason(views, "end", end_quarantine_reason())
+    """The side table of end records that cannot be fully used; the others land as rides."""
+    ws = Workspace(spark, "end_quarantine")
+    split_end_records(tables.end_records(spark, data_dir), ws.table("quarantine"), ws.table("ends"))
+    return spark.table(ws.table("quarantine"))
 
 
 def start_record_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def run_matched_rides(
     pairs = cluster_for_partitioned_write(pairs, ["city"])
     table = ws.table("rides")
     query = drain(append_table(pairs, table, ws.checkpoint("rides"), partition_by=["city"]))
-    set_table_metadata(spark, table, "bronze", "ride start and end streams joined within one hour, by city")
+    set_table_metadata(spark, table, "bronze", "complete pairs of a ride's start and its end, stored by city")
     record_late_rows(spark, table, late_rows(query))
     return table, late_rows(query)
 
@@ -183,7 +183,7 @@ def run_city_bias_stream(
     stored = read_table_stream(spark, rides_table)
     table = ws.table("city_bias_windows")
     query = drain(append_table(window_stream(stored, unit, delay), table, ws.checkpoint("city_bias_windows")))
-    set_table_metadata(spark, table, "silver", "mean ETA error per city over the past 30 minutes, every minute")
+    set_table_metadata(spark, table, "silver", "mean estimate error of each city's closed 30-minute windows")
     record_late_rows(spark, table, late_rows(query))
     return table, late_rows(query)
 
