@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from streamfeatures.plans import job, landing, lateness, models, monitoring, produce, records, rides
+from streamfeatures.plans import corrections, job, landing, lateness, models, monitoring, produce, records, rides
 from streamfeatures.streaming import jobs
 
-JOB_MODULES = [rides, records, monitoring, landing, lateness, models, produce, job, jobs]
+JOB_MODULES = [rides, records, monitoring, landing, lateness, models, produce, corrections, job, jobs]
 
 
 def find_job(name: str):

@@ -138,13 +138,10 @@ def encode_json(columns: Mapping[str, Column]) -> Column:
     )
 
 
-def columns_to_map(fields: Mapping[str, str]) -> Column:
-    """Pack columns into a ``map<string,string>`` keyed by wire name, values
-    cast to text (a map needs one value type)."""
-    args: list[Column] = []
-    for wire, column in fields.items():
-        args += [F.lit(wire), F.col(column).cast("string")]
-    return F.create_map(*args)
+def text_copy(encoded: Column) -> Column:
+    """The fields of an encoded payload as a ``map<string,string>``: each value as
+    the payload writes it, nulls as null."""
+    return F.from_json(encoded, T.MapType(T.StringType(), T.StringType()))
 
 
 # One-parse access to a payload's top-level fields. ``v`` is the payload

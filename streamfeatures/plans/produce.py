@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from streamfeatures.functions.payloads import columns_to_map, encode_json
+from streamfeatures.functions.payloads import encode_json, text_copy
+from streamfeatures.plans.records import RECORD_COLUMNS
 from streamfeatures.sources import tables
-from streamfeatures.sources.generate import CycleValues, RowIndex, TimeSteps, UniformInt, generate_table
-from streamfeatures.streaming.sinks import Workspace, state_partitions
+from streamfeatures.sources.generate import CycleValues, RowIndex, TimeSteps, UniformInt, generate_stream, generate_table
+from streamfeatures.sources.streams import read_file_stream
+from streamfeatures.streaming.sinks import Workspace, append_table, drain, state_partitions
 
 ROWS = 100_000
 PARTITIONS = 20
@@ -84,7 +87,7 @@ def to_records(rows: DataFrame, wire: dict[str, str], key: str = "ride_id", incl
     """
     fields = {w: F.col(c) for w, c in wire.items()}
     if include_copy:
-        fields["json"] = columns_to_map(wire)
+        fields["json"] = text_copy(encode_json(fields))
     data = encode_json(fields)
     with_data = rows.select(F.col(key).cast("string").alias("_key"), data.alias("_json"))
     spread = F.concat(F.lit("no-key-"), F.pmod(F.xxhash64("_json"), F.lit(NULL_KEY_SPREAD)).cast("string"))
@@ -93,31 +96,49 @@ def to_records(rows: DataFrame, wire: dict[str, str], key: str = "ride_id", incl
     )
 
 
-def publish_record_stream(
-    records: DataFrame, path: str, checkpoint: str, shards: int = SHARDS, writer=None, available_now: bool = True
-):
-    """Publish a stream of records: to a record folder (exactly once, through
-    the file sink's commit log), or through a caller's ``foreach`` writer -
-    an object with ``open(partition_id, epoch_id)``, ``process(row)`` and
-    ``close(error)`` - for an external stream service (at least once)."""
-    shard = F.concat(F.lit("shard-"), F.pmod(F.xxhash64("partition_key"), F.lit(shards)).cast("string"))
-    routed = records.withColumn("shard_id", shard)
-    if writer is not None:
-        out = routed.writeStream.foreach(writer).option("checkpointLocation", checkpoint)
+RECORD_SCHEMA = "sequence_number string, shard_id string, partition_key string, arrival_ts timestamp, data binary"
+
+
+def shard_of(key: str, shards: int) -> Column:
+    """The shard that holds a partition key."""
+    return F.concat(F.lit("shard-"), F.pmod(F.xxhash64(key), F.lit(shards)).cast("string"))
+
+
+def publish_record_stream(records: DataFrame, path: str, checkpoint: str, shards: int = SHARDS, writer=None) -> StreamingQuery:
+    """Publish a stream of records and stop when its input is used up.
+
+    Records go to a folder with one subfolder per micro-batch, with their shard,
+    sequence number and arrival time. A batch repeated after a failure replaces
+    its own subfolder, so no record is lost or written twice. With ``writer``
+    they go to an external stream service instead, at least once: an object with
+    ``open(partition_id, epoch_id)``, ``process(row)`` and ``close(error)``.
+    """
+    spark = records.sparkSession
+    routed = records.withColumn("shard_id", shard_of("partition_key", shards))
+
+    def accept(batch: DataFrame, batch_id: int) -> None:
+        place = F.lpad(F.monotonically_increasing_id().cast("string"), 19, "0")
+        numbered = batch.withColumn("sequence_number", F.concat(F.lit(f"{batch_id:010d}"), place))
+        accepted = numbered.withColumn("arrival_ts", F.current_timestamp())
+        accepted.select("sequence_number", "shard_id", "partition_key", "arrival_ts", "data").write.mode("overwrite").parquet(
+            f"{path}/batch={batch_id}"
+        )
+
+    if writer is None:
+        # Readers find the folder even if no record ever comes in.
+        spark.createDataFrame([], RECORD_SCHEMA).write.mode("ignore").parquet(f"{path}/batch=-1")
+        out = routed.writeStream.foreachBatch(accept)
     else:
-        out = routed.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    if available_now:
-        out = out.trigger(availableNow=True)
-    with state_partitions(records.sparkSession, None):
-        return out.start()
+        out = routed.writeStream.foreach(writer)
+    with state_partitions(spark, None):
+        return drain(out.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def publish_records(records: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
     """Route records to shards by a hash of the partition key and append them
     to a record folder. Adaptive execution splits a large shard over many tasks
     and merges small ones."""
-    shard = F.concat(F.lit("shard-"), F.pmod(F.xxhash64("partition_key"), F.lit(shards)).cast("string"))
-    routed = records.withColumn("shard_id", shard).hint("rebalance", "shard_id")
+    routed = records.withColumn("shard_id", shard_of("partition_key", shards)).hint("rebalance", "shard_id")
     routed.write.mode("append").parquet(path)
     return records
 
@@ -137,3 +158,42 @@ def produce_start_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def produce_end_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride end published as a JSON record keyed by ride id (integer RideID)."""
     return produce(spark, tables.ride_ends(spark, data_dir), END_WIRE, "produce_ends")
+
+
+def stream_publish_ride_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride starts and ends read as streams and published as complete records."""
+    ws = Workspace(spark, "publish_records")
+    published = []
+    for stream, name, wire in [("start", tables.RIDE_STARTS, START_WIRE), ("end", tables.RIDE_ENDS, END_WIRE)]:
+        rows = read_file_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        path = f"{ws.root}/{stream}_records"
+        publish_record_stream(to_records(rows, wire, include_copy=True), path, ws.checkpoint(stream))
+        published.append(spark.read.parquet(path).select(F.lit(stream).alias("stream"), *RECORD_COLUMNS))
+    return published[0].unionByName(published[1]).select(
+        "stream", "shard_id", "sequence_number", "partition_key", "arrival_ts", "data"
+    )
+
+
+def land_generated(spark: SparkSession, specs: list, rows: int, ws: Workspace, name: str, batches: int = 2) -> DataFrame:
+    """Generate ``rows`` rides as a stream and land them in a table, in ``batches`` parts.
+
+    Each run adds the part after the last one in the checkpoint, so a stopped
+    job continues where it was.
+    """
+    table, size = ws.table(name), max(1, -(-rows // batches))
+    while True:
+        stream = generate_stream(spark, specs, rows_per_batch=size, seed=SEED).where(F.col("ride_id") < rows)
+        drain(append_table(stream, table, ws.checkpoint(name)))
+        if spark.table(table).count() >= rows:
+            return spark.table(table)
+
+
+def stream_generate_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many generated rides as the landing history has starts, streamed into landing tables."""
+    ws = Workspace(spark, "generated_rides")
+    rows = tables.ride_starts(spark, data_dir).count()
+    starts = land_generated(spark, start_specs(), rows, ws, "starts")
+    ends = land_generated(spark, end_specs(), rows, ws, "ends")
+    return starts.select(F.lit("start").alias("stream"), "ride_id", F.col("start_ts").alias("event_ts"), "estimate_mins", "city").unionByName(
+        ends.select(F.lit("end").alias("stream"), "ride_id", F.col("end_ts").alias("event_ts")), allowMissingColumns=True
+    )

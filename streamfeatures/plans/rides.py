@@ -453,57 +453,57 @@ closed AS (
 """
 
 
-def _kept_sql(scale: int, tail: str) -> str:
+def kept_sql(scale: int, tail: str) -> str:
     return _KEPT_PAIRS_SQL.replace("$SCALE", str(scale)) + tail
 
 
-MATCHED_RIDES_SQL = _kept_sql(
+MATCHED_RIDES_SQL = kept_sql(
     1,
     "SELECT timezone('UTC', start_ts) AS start_ts, timezone('UTC', end_ts) AS end_ts, "
     "ride_id, estimate_mins, city FROM rides",
 )
-RIDE_EPOCHS_SQL = _kept_sql(
+RIDE_EPOCHS_SQL = kept_sql(
     1, "SELECT timezone('UTC', end_ts) AS end_ts, end_epoch, start_epoch, estimate_mins, ride_id, city FROM epochs"
 )
-RIDE_DURATIONS_SQL = _kept_sql(
+RIDE_DURATIONS_SQL = kept_sql(
     1,
     "SELECT timezone('UTC', end_ts) AS end_ts, end_epoch, start_epoch, estimate_mins, ride_id, city, "
     "duration_secs FROM durations",
 )
-RIDE_ERRORS_SQL = _kept_sql(
+RIDE_ERRORS_SQL = kept_sql(
     1,
     "SELECT timezone('UTC', end_ts) AS end_ts, end_epoch, start_epoch, estimate_mins, ride_id, city, "
     "duration_secs, scaled_error AS error FROM kept",
 )
-RIDE_ERRORS_MINUTES_SQL = _kept_sql(
+RIDE_ERRORS_MINUTES_SQL = kept_sql(
     60,
     "SELECT timezone('UTC', end_ts) AS end_ts, end_epoch, start_epoch, estimate_mins, ride_id, city, "
     "duration_secs, scaled_error / 60.0 AS error FROM kept",
 )
-CITY_BIAS_WINDOWS_SQL = _kept_sql(1, "SELECT city, window_end, bias FROM closed")
-CITY_BIAS_WINDOWS_MINUTES_SQL = _kept_sql(60, "SELECT city, window_end, bias FROM closed")
-CITY_BIAS_LATEST_SQL = _kept_sql(1, "SELECT city, arg_max(bias, window_end) AS latest_bias FROM closed GROUP BY city")
-CITY_BIAS_LATEST_MINUTES_SQL = _kept_sql(
+CITY_BIAS_WINDOWS_SQL = kept_sql(1, "SELECT city, window_end, bias FROM closed")
+CITY_BIAS_WINDOWS_MINUTES_SQL = kept_sql(60, "SELECT city, window_end, bias FROM closed")
+CITY_BIAS_LATEST_SQL = kept_sql(1, "SELECT city, arg_max(bias, window_end) AS latest_bias FROM closed GROUP BY city")
+CITY_BIAS_LATEST_MINUTES_SQL = kept_sql(
     60, "SELECT city, arg_max(bias, window_end) AS latest_bias FROM closed GROUP BY city"
 )
-CITY_RIDE_VOLUME_WINDOWS_SQL = _kept_sql(60, "SELECT city, window_end, rides FROM closed")
-CITY_BIAS_WINDOWS_DELAYED_SQL = _kept_sql(
+CITY_RIDE_VOLUME_WINDOWS_SQL = kept_sql(60, "SELECT city, window_end, rides FROM closed")
+CITY_BIAS_WINDOWS_DELAYED_SQL = kept_sql(
     1,
     "SELECT city, window_end, bias FROM windows "
     "WHERE window_end <= (SELECT timezone('UTC', max(end_ts)) - INTERVAL 10 SECOND FROM kept)",
 )
-FEATURE_STALENESS_PER_CITY_SQL = _kept_sql(
+FEATURE_STALENESS_PER_CITY_SQL = kept_sql(
     1,
     "SELECT city, max(window_end) AS last_window_end, "
     "greatest((epoch_us((SELECT timezone('UTC', max(end_ts)) FROM kept)) - epoch_us(max(window_end))) // 1000000, 0) "
     "AS stale_secs FROM closed GROUP BY city",
 )
-CITY_BIAS_TUMBLING_HOURLY_SQL = _kept_sql(
+CITY_BIAS_TUMBLING_HOURLY_SQL = kept_sql(
     60,
     "SELECT city, make_timestamp((epoch_us(end_ts) // 3600000000) * 3600000000) AS hour_start, "
     "count(*) AS rides, CAST(sum(scaled_error) AS DOUBLE) / (count(*) * 60) AS bias FROM kept GROUP BY 1, 2",
 )
-ERROR_HISTOGRAM_PER_CITY_SQL = _kept_sql(
+ERROR_HISTOGRAM_PER_CITY_SQL = kept_sql(
     60, "SELECT city, CAST(floor(scaled_error / 60.0) AS INTEGER) AS bucket, count(*) AS rides FROM kept GROUP BY 1, 2"
 )
 DEDUP_CITY_BIAS_WINDOWS_SQL = (
@@ -544,7 +544,7 @@ UNION ALL SELECT 'reasonable_difference', 'ride_errors', 'drop',
        (SELECT count(*) FROM timed WHERE d > 0) - (SELECT count(*) FROM kept)
 UNION ALL SELECT 'null_value', 'city_bias_windows', 'keep', 0
 """
-FEATURE_KEY_VIOLATIONS_SQL = _kept_sql(
+FEATURE_KEY_VIOLATIONS_SQL = kept_sql(
     1, "SELECT CAST(NULL AS VARCHAR) AS city, window_end, count(*) AS rows FROM closed GROUP BY window_end HAVING count(*) > 1"
 )
 
