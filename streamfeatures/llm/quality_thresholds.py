@@ -1,21 +1,23 @@
 """Quality rules whose cutoffs come with a guarantee on false rejections.
 
 Fixed base rules reject very short and very repetitive texts. On top of them,
-each measured share (symbols, capitals, repeated lines, repeated words) gets a
-cutoff per stratum, learned from labelled documents: going from the most
-lenient cutoff to stricter ones, a cutoff is accepted while an exact binomial
-test shows that it wrongly rejects at most the allowed part of good documents.
-The allowed part is shared among the rules and the error level is corrected
-for the number of rules and strata, so the guarantee holds for all together.
+one combined rule limits all measured shares (symbols, capitals, repeated lines,
+repeated words) at once. Its limits stand in a proportion that only the bad
+documents decide, and tighten together along one sequence of cutoffs. Each
+stratum learns how far to go from labelled documents: from the most lenient
+cutoff to stricter ones, a cutoff is accepted while an exact binomial test shows
+that it wrongly rejects at most the allowed part of good documents. Strata with
+too few labelled documents for such a test share a cutoff, learned from a merged
+stratum. The error level is corrected for the number of cutoffs, so the
+guarantee holds for all together.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +31,19 @@ WINDOW_WORDS = 5
 FALSE_REJECTIONS = 0.02
 ERROR_LEVEL = 0.05
 STEPS = 100
+STEPS_PER_LIMIT = 20
 MAX_STRATA = 10_000
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines"]
-#: A share between 0 and 1 for each learned rule: what is counted, and out of what.
+#: The shares of the combined rule: what is counted, out of what, and the usual limit.
 SHARES = {
-    "symbols": ("n_symbols", "word_chars"),
-    "capitals": ("n_capitals", "word_chars"),
-    "repeated_lines": ("n_dup_lines", "n_lines"),
-    "repeated_words": ("n_repeat_words", "n_words"),
+    "symbols": ("n_symbols", "word_chars", 0.1),
+    "capitals": ("n_capitals", "word_chars", 0.3),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.3),
+    "repeated_words": ("n_repeat_words", "n_words", 0.2),
 }
 
 
@@ -98,10 +101,33 @@ def failed_base_rules(counts: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * n_words)
 
 
-def _steps(counts: Column, rule: str) -> Column:
-    """A rule's share in whole steps, rounded up: it exceeds cutoff c if steps > c."""
-    part, whole = SHARES[rule]
-    return F.coalesce(F.ceil(STEPS * counts[part] / F.nullif(counts[whole], F.lit(0))), F.lit(0)).cast("int")
+def _excesses(counts: Column, limits: dict[str, float]) -> dict[str, Column]:
+    """Each share as a multiple of its limit; a share of nothing is 0."""
+    part = lambda rule: counts[SHARES[rule][0]] / F.nullif(counts[SHARES[rule][1]], F.lit(0))
+    return {rule: F.coalesce(part(rule) / limit, F.lit(0.0)) for rule, limit in limits.items()}
+
+
+def _steps(counts: Column, limits: dict[str, float]) -> Column:
+    """The share furthest over its limit, in whole steps up to STEPS, rounded up.
+
+    A text exceeds cutoff c if steps > c; a share at its limit has STEPS_PER_LIMIT.
+    """
+    furthest = F.greatest(*_excesses(counts, limits).values())
+    return F.least(F.lit(STEPS), F.ceil(STEPS_PER_LIMIT * furthest)).cast("int")
+
+
+def learn_limits(labelled: DataFrame) -> dict[str, float]:
+    """The usual limits, looser for shares that seldom mark the bad documents.
+
+    This spends the allowed losses on the shares that find most. Good documents
+    have no say, as the cutoffs are tested on them.
+    """
+    excesses = _excesses(F.col("counts"), {rule: limit for rule, (_, _, limit) in SHARES.items()})
+    furthest = F.greatest(*excesses.values())
+    marks = [F.count_if((e == furthest) & (e > 0)).alias(rule) for rule, e in excesses.items()]
+    marked = labelled.where(~F.col("good")).agg(*marks).first().asDict()
+    most = max(1, *marked.values())
+    return {rule: limit * most / max(1, marked[rule]) for rule, (_, _, limit) in SHARES.items()}
 
 
 def binomial_cdf(k: int, n: int, p: float) -> float:
@@ -136,54 +162,77 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, allowed: float, level: f
     return best
 
 
+@dataclass(frozen=True)
+class Cutoffs:
+    """Limits of the shares, cutoffs of the strata that have their own, and the one that all others share."""
+
+    limits: dict[str, float]
+    own: dict[str | None, int]
+    shared: int
+
+
+def split_strata(n_good: dict[str | None, int], allowed: float, level: float) -> tuple[list[str | None], list[str | None], float]:
+    """Strata with a cutoff of their own, those merged for the shared one, and the level of each test.
+
+    A stratum needs so many good documents that losing none of them shows
+    something. The merged stratum holds all smaller ones and, while it has too
+    few itself, the next larger ones too. Only the numbers of good documents
+    decide, so the tests stay valid.
+    """
+    order = sorted(n_good, key=lambda s: (-n_good[s], s is None, s or ""))
+    enough = lambda n, tests: binomial_cdf(0, n, allowed) <= level / tests
+    n_own = max((k for k in range(1, len(order) + 1) if enough(n_good[order[k - 1]], k + 1)), default=0)
+    first = n_own
+    while first and not enough(sum(n_good[s] for s in order[first:]), n_own + 1):
+        first -= 1
+    return order[:n_own], order[first:], level / (n_own + 1)
+
+
 def learn_cutoffs(
     measured: DataFrame,
     labels: DataFrame,
     false_rejections: float = FALSE_REJECTIONS,
     error_level: float = ERROR_LEVEL,
-) -> dict[tuple[str | None, str], int]:
-    """Cutoffs by (stratum, rule) from labelled documents.
+) -> Cutoffs:
+    """Cutoffs of the combined rule from labelled documents.
 
     ``measured`` has the columns id, stratum and counts, ``labels`` id and good
     (boolean). Documents without a label, and those that the base rules reject
-    anyway, are left out; a null stratum is one of its own. A stratum with too
-    few good documents to show anything gets no cutoff. Only a table of counts
-    by stratum, rule and step reaches the driver; more than MAX_STRATA strata
-    are refused.
+    anyway, are left out; a null stratum is one of its own. In a stratum with a
+    cutoff of its own, at most ``false_rejections`` of the good documents are
+    lost. The shared cutoff keeps that bound for the merged strata taken
+    together, not for each of them, and strata without labels use it as well.
+    Only a table of counts by stratum and step reaches the driver; more than
+    MAX_STRATA strata are refused.
     """
     counts = F.col("counts")
-    rules = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _steps(counts, r).alias("step")) for r in SHARES]))
-    kept = measured.where(~failed_base_rules(counts)).select("id", "stratum", rules.alias("found"))
+    kept = measured.where(~failed_base_rules(counts))
+    labelled = reliable_checkpoint(kept.join(labels.where("good is not null"), "id").select("stratum", "good", "counts"))
+    limits = learn_limits(labelled)
     table = (
-        kept.join(labels.where("good is not null"), "id")
-        .groupBy("stratum", "found.rule", "found.step")
+        labelled.groupBy("stratum", _steps(counts, limits).alias("step"))
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-        .limit(MAX_STRATA * len(SHARES) * (STEPS + 1) + 1)
-        .toPandas()
+        .limit(MAX_STRATA * (STEPS + 1) + 1)
+        .collect()
     )
-    if len(table) > MAX_STRATA * len(SHARES) * (STEPS + 1):
+    found: dict[str | None, np.ndarray] = {}
+    for row in table:
+        found.setdefault(row["stratum"], np.zeros((2, STEPS + 1), np.int64))[:, row["step"]] = row["good"], row["bad"]
+    if len(found) > MAX_STRATA or len(table) > MAX_STRATA * (STEPS + 1):
         raise ValueError(f"more than {MAX_STRATA} strata")
-    groups = table.groupby(["stratum", "rule"], dropna=False)
-    cutoffs = {}
-    for (stratum, rule), rows in groups:
-        good, bad = np.zeros(STEPS + 1, np.int64), np.zeros(STEPS + 1, np.int64)
-        good[rows["step"]], bad[rows["step"]] = rows["good"], rows["bad"]
-        found = certified_cutoff(good, bad, false_rejections / len(SHARES), error_level / groups.ngroups)
-        if found < STEPS:
-            cutoffs[None if pd.isna(stratum) else stratum, rule] = found
-    return cutoffs
-
-
-def within_cutoffs(counts: Column, stratum: Column, cutoffs: dict[tuple[str | None, str], int]) -> Column:
-    """Whether a text exceeds none of its stratum's cutoffs."""
-    limits = {rule: {s: c for (s, r), c in cutoffs.items() if r == rule} for rule in SHARES}
-    passed = [F.lit(True)]
-    for rule, by_stratum in limits.items():
-        for cutoff in sorted(set(by_stratum.values())):
-            strata = [s for s, c in by_stratum.items() if c == cutoff]
-            applies = F.coalesce(stratum.isin([s for s in strata if s is not None]), F.lit(None in strata))
-            passed.append(~(applies & (_steps(counts, rule) > cutoff)))
-    return reduce(lambda a, b: a & b, passed)
+    own, merged, level = split_strata({s: int(n[0].sum()) for s, n in found.items()}, false_rejections, error_level)
+    cutoff = lambda strata: certified_cutoff(*sum((found[s] for s in strata), np.zeros((2, STEPS + 1), np.int64)), false_rejections, level)
+    return Cutoffs(limits, {s: cutoff([s]) for s in own}, cutoff(merged))
+
+
+def within_cutoffs(counts: Column, stratum: Column, cutoffs: Cutoffs) -> Column:
+    """Whether a text does not exceed its stratum's cutoff."""
+    limit = F.lit(cutoffs.shared)
+    for cutoff in sorted(set(cutoffs.own.values())):
+        strata = [s for s, c in cutoffs.own.items() if c == cutoff]
+        applies = F.coalesce(stratum.isin([s for s in strata if s is not None]), F.lit(None in strata))
+        limit = F.when(applies, cutoff).otherwise(limit)
+    return _steps(counts, cutoffs.limits) <= limit
 
 
 def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,25 @@ def test_cutoffs_keep_their_guarantee():
     assert quality_thresholds.binomial_cdf(0, 10, 0.5) == pytest.approx(0.5**10)
 
 
+def test_small_strata_reject_junk_too(spark):
+    chance = random.Random(8)
+    prose = lambda: " ".join(f"w{chance.randrange(10**6)}" for _ in range(30))
+    junk = lambda: prose() + " #|" * 20
+    rows = [(lang, good, prose() if good else junk()) for lang in ["de", "fr", "es", None] for good in [True] * 60 + [False] * 5]
+    rows += [("en", good, prose() if good else junk()) for good in [True] * 300 + [False] * 20] + [("unlabelled", None, junk())]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, good boolean, text string")
+    kept = quality_thresholds.good_documents(docs, docs.select(F.col("doc_id").alias("id"), "good"))
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, r in enumerate(rows) if r[1]}
+
+
+def test_strata_are_merged_until_a_test_can_show_something():
+    split = lambda n_good: quality_thresholds.split_strata(n_good, 0.02, 0.05)
+    assert split({"en": 5000, "de": 400, "fr": 120, None: 130}) == (["en", "de"], [None, "fr"], 0.05 / 3)
+    assert split({"en": 5000, "de": 400, "fr": 3}) == (["en", "de"], ["de", "fr"], 0.05 / 3)
+    assert split({"en": 100, "de": 90}) == ([], ["en", "de"], 0.05)
+    assert split({}) == ([], [], 0.05)
+
+
 def test_good_documents_keep_their_columns(spark):
     labels = spark.createDataFrame([], "id long, good boolean")
     kept = quality_thresholds.good_documents(odd_docs(spark, ["one two three four five six seven eight nine ten", None, ""]), labels)
