@@ -5,6 +5,7 @@ A sparse logistic regression over word pairs tells the licence families and an
 copies of them, and from paragraphs of the corpus as examples of unknown text.
 The probability that a paragraph must reach is calibrated on held-out
 examples, and a prediction counts only if a notice of that family confirms it.
+Notices may be wrapped: runs of neighbouring lines are judged as well as lines.
 """
 
 from __future__ import annotations
@@ -67,12 +68,17 @@ NOTICES = {
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 Pair = tuple[str, str]
+Notice = tuple[str, float, float]
 
 
 def words_of(paragraph: str) -> list[str]:
     return WORD.findall(paragraph.lower())
 
 
+NOTICE_WORDS = {family: [words_of(n) for n in notices] for family, notices in NOTICES.items()}
+LONGEST_INSIDE = int(max(len(n) for notices in NOTICE_WORDS.values() for n in notices) / MIN_SIMILARITY)
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """Weights by word pair for each class, and the probability to reach."""
@@ -87,17 +93,51 @@ class LicenceModel:
         odds = np.exp(scores - scores.max())
         return odds / odds.sum()
 
-    def classify(self, words: list[str]) -> tuple[str, float, float] | None:
-        """Family, probability and similarity to its nearest notice, if it is one."""
-        pairs = self.weights.keys() & set(zip(words, words[1:]))
+    def known_pairs(self, words: list[str]) -> set[Pair]:
+        return self.weights.keys() & set(zip(words, words[1:]))
+
+    def family(self, pairs: set[Pair]) -> tuple[str, float] | None:
+        """The family that word pairs speak for, with its probability, if it is high enough."""
         if not pairs:
             return None
         chances = self.probabilities(pairs)
         best = int(chances.argmax())
         if self.classes[best] == UNKNOWN or chances[best] < self.threshold:
             return None
-        similarity = max(notice_similarity(words_of(n), words) for n in NOTICES[self.classes[best]])
-        return (self.classes[best], float(chances[best]), similarity) if similarity >= MIN_SIMILARITY else None
+        return self.classes[best], float(chances[best])
+
+    def notices(self, text: str) -> list[tuple[int, Notice]]:
+        """First line, family, probability and similarity to its nearest notice, for each notice.
+
+        Of the runs of lines that end at a line, the shortest that is a notice
+        counts. Runs stay within a paragraph, which ends at a line without words,
+        and share no lines. Lines between the first and the last of a run have at
+        most LONGEST_INSIDE words, as a notice has no more to put there.
+        """
+        lines = [words_of(line) for line in text.split("\n")]
+        known = [self.known_pairs(words) for words in lines]
+        found, begin = [], 0
+        for last, words in enumerate(lines):
+            if not words:
+                begin = last + 1
+                continue
+            run, pairs, family = words, known[last], self.family(known[last])
+            for first in range(last, begin - 1, -1):
+                if first < last:
+                    if len(run) - len(words) > LONGEST_INSIDE:
+                        break
+                    more = known[first] | self.known_pairs([lines[first][-1], run[0]])
+                    run = lines[first] + run
+                    if not more <= pairs:
+                        pairs = pairs | more
+                        family = self.family(pairs)
+                if family:
+                    similarity = max(notice_similarity(n, run) for n in NOTICE_WORDS[family[0]])
+                    if similarity >= MIN_SIMILARITY:
+                        found.append((first, (*family, similarity)))
+                        begin = last + 1
+                        break
+        return found
 
 
 def notice_similarity(notice: list[str], words: list[str]) -> float:
@@ -172,7 +212,8 @@ def unknown_paragraphs(docs: DataFrame, text_column: str = "text") -> list[str]:
 def licence_notices(text: Column, model: LicenceModel) -> Column:
     """All licence notices of a text: line number from 0, family, probability, similarity.
 
-    Each line is a paragraph. Null and empty texts have none.
+    A notice over several lines has the number of its first. Null and empty texts
+    have none.
     """
     kind = pa.struct([("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("similarity", pa.float64())])
 
@@ -180,8 +221,7 @@ def licence_notices(text: Column, model: LicenceModel) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.to_pylist():
-            found = ((i, model.classify(words_of(line))) for i, line in enumerate(text.split("\n")))
-            out.append([dict(zip(kind.names, (i, *f))) for i, f in found if f])
+            out.append([dict(zip(kind.names, (line, *notice))) for line, notice in model.notices(text)])
         return pa.array(out, pa.list_(kind))
 
     return find.asNondeterministic()(F.coalesce(text, F.lit("")))

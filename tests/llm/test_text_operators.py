@@ -138,6 +138,30 @@ def test_licence_notices(spark):
     assert [[(n["line"], n["family"]) for n in r["n"]] for r in rows] == [[(1, "MIT")], [(0, "Apache-2.0")], [], [], [], [(0, "CC-BY-NC"), (1, "CC-BY")]]
 
 
+def test_wrapped_licence_notices():
+    model = licence_notices.fit(["the cat sat on the mat", "we went to the market under the bridge"] * 50)
+    mit = """MIT License
+
+Copyright (c) 2020 Nobody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """/*
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ */"""
+    gpl = """# A tool that sorts socks.
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    narrow = "\n".join("This work is licensed under a Creative Commons Attribution 4.0 International License.".split())
+    found = [[(line, notice[0]) for line, notice in model.notices(text)] for text in (mit, bsd, gpl, narrow, narrow.replace("\n", "\n\n"))]
+    assert found[:3] == [[(4, "MIT")], [(1, "BSD")], [(1, "GPL")]]
+    assert [family for _, family in found[3]] == ["CC-BY"] and found[4] == []
+
+
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
