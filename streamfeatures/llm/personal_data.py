@@ -2,7 +2,8 @@
 
 Email addresses, IP addresses, card and phone numbers follow fixed patterns
 with checks. Secrets such as access tokens have no such pattern: long mixed
-tokens are candidates, and several labelers vote on each - a regular
+tokens, with parts joined by dots, and values that follow the name of a secret
+are candidates, and several labelers vote on each - a regular
 expression, a gazetteer of names that precede secrets, and the text around.
 Expectation-maximisation estimates how reliable each labeler is from how their
 votes agree over the whole corpus, and a span classifier trained on the
@@ -30,12 +31,25 @@ PATTERNS = {
 }
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 SECRET = "secret"
-CANDIDATE = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]*[0-9])(?=[A-Za-z0-9_/+-]*[A-Za-z])[A-Za-z0-9_/+-]{16,}+(?![@.][A-Za-z0-9])"
 #: Names that stand before secrets in settings and code.
 SECRET_NAMES = ["token", "secret", "password", "passwd", "apikey", "api_key", "access_key", "bearer", "credential"]
+NAME = "(?i:" + "|".join(SECRET_NAMES) + ")"
+#: The value of a name: all between quotes, or up to a space or separator.
+VALUE = r"""(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"',;&<>]*[^\s"',;&<>.:])"""
+#: Without = or : before it, a value has a digit, as other words after a name are prose.
+NAMED = (
+    rf"""(?<=[\s:="'])(?:(?<={NAME}["']?\s{{0,4}}[:=]\s{{0,4}}["']?)|(?<={NAME}\s{{1,4}}["']?)(?=[^\s"',;&<>]*[0-9]))"""
+    rf"(?!{NAME}\b){VALUE}"
+)
+LONG_TOKEN = r"(?<![A-Za-z0-9_/+.-])(?=[A-Za-z0-9_/+.-]*[0-9])(?=[A-Za-z0-9_/+.-]*[A-Za-z])(?>[A-Za-z0-9_/+.-]{15,}[A-Za-z0-9_/+-])(?!@[A-Za-z0-9])"
+CANDIDATE = f"{NAMED}|{LONG_TOKEN}"
+SHORT_CHARS = 16
 CONTEXT_CHARS = 24
 LABELERS = ["encoded", "named", "assigned", "mixed"]
-FEATURES = [*LABELERS, "long"]
+#: Labelers that judge how a token looks; they have no opinion on short values.
+ABSTAIN_IF_SHORT = {"encoded", "mixed"}
+FEATURES = [*LABELERS, "long", "short"]
+Votes = tuple[bool | None, ...]
 
 
 def spans(text: Column, pattern: str, start_context: int = 0) -> Column:
@@ -85,8 +99,8 @@ def base_spans(text: Column, kind: str) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Long tokens of letters and digits that may be secrets, with the text before."""
-    return F.when(text.rlike("[0-9]"), spans(text, CANDIDATE, CONTEXT_CHARS)).otherwise(_none())
+    """Long tokens and named values that may be secrets, with the text before."""
+    return F.when(text.rlike(f"[0-9]|{NAME}"), spans(text, CANDIDATE, CONTEXT_CHARS)).otherwise(_none())
 
 
 def _features(candidate: Column) -> dict[str, Column]:
@@ -94,45 +108,55 @@ def _features(candidate: Column) -> dict[str, Column]:
     match, before = candidate["match"], F.lower(candidate["before"])
     digits = F.length(F.regexp_replace(match, "[^0-9]", ""))
     return {
-        "encoded": match.rlike(r"^(?:[0-9a-fA-F]{24,}|[A-Za-z0-9+/_-]{32,})\z"),
+        "encoded": match.rlike(r"(?:^|\.)(?:[0-9a-fA-F]{24,}|[A-Za-z0-9+/_-]{32,})(?:\.|\z)"),
         "named": before.rlike("(?:" + "|".join(SECRET_NAMES) + r")[^a-z0-9]*\z"),
         "assigned": before.rlike(r"[=:]\s*[\"']?\z"),
         "mixed": (5 * digits >= F.length(match)) & (5 * digits <= 4 * F.length(match)),
         "long": F.length(match) >= 32,
+        "short": F.length(match) < SHORT_CHARS,
     }
 
 
-def labeler_reliability(votes: dict[tuple[bool, ...], int], rounds: int = 50) -> dict[tuple[bool, ...], float]:
+def labeler_votes(features: tuple[bool, ...]) -> Votes:
+    """The labelers' part of a pattern of FEATURES, None for those that abstain."""
+    short = features[FEATURES.index("short")]
+    return tuple(None if short and name in ABSTAIN_IF_SHORT else vote for name, vote in zip(LABELERS, features))
+
+
+def labeler_reliability(votes: dict[Votes, int], rounds: int = 50) -> dict[Votes, float]:
     """Probability of a secret for each pattern of votes, by expectation-maximisation.
 
-    Labelers err independently given the truth. Estimation starts from the
-    majority; one pseudo-count for each side keeps rates off 0 and 1.
+    Labelers err independently given the truth; one that abstains (None) changes
+    nothing. Estimation starts from the majority; one pseudo-count for each side
+    keeps rates off 0 and 1.
     """
-    chance = {v: (0.5 + sum(v)) / (1 + len(v)) for v in votes}
+    chance = {v: (0.5 + v.count(True)) / (1 + len(v) - v.count(None)) for v in votes}
     for _ in range(rounds):
         yes, no = sum(n * chance[v] for v, n in votes.items()), sum(n * (1 - chance[v]) for v, n in votes.items())
-        width = range(len(LABELERS))
-        hit = [(1 + sum(n * chance[v] for v, n in votes.items() if v[i])) / (2 + yes) for i in width]
-        false = [(1 + sum(n * (1 - chance[v]) for v, n in votes.items() if v[i])) / (2 + no) for i in width]
+        hit, false = [], []
+        for i in range(len(LABELERS)):
+            cast = [(v[i], n * chance[v], n * (1 - chance[v])) for v, n in votes.items() if v[i] is not None]
+            hit.append((1 + sum(y for vote, y, _ in cast if vote)) / (2 + sum(y for _, y, _ in cast)))
+            false.append((1 + sum(x for vote, _, x in cast if vote)) / (2 + sum(x for _, _, x in cast)))
         for v in votes:
             odds = math.log((1 + yes) / (1 + no))
-            odds += sum(math.log(hit[i] / false[i]) if v[i] else math.log((1 - hit[i]) / (1 - false[i])) for i in width)
+            odds += sum(math.log(h / f) if vote else math.log((1 - h) / (1 - f)) for vote, h, f in zip(v, hit, false) if vote is not None)
             chance[v] = 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
     return chance
 
 
 def train_span_classifier(rows: dict[tuple[bool, ...], int], rounds: int = 400) -> list[float]:
     """Logistic-regression weights (the bias last) for FEATURES, from counted patterns."""
-    votes: dict[tuple[bool, ...], int] = {}
+    votes: dict[Votes, int] = {}
     for features, n in rows.items():
-        votes[features[: len(LABELERS)]] = votes.get(features[: len(LABELERS)], 0) + n
+        votes[labeler_votes(features)] = votes.get(labeler_votes(features), 0) + n
     target, total = labeler_reliability(votes), max(1, sum(rows.values()))
     weights = [0.0] * len(FEATURES) + [-0.5]
     for _ in range(rounds):
         slope = [0.001 * w for w in weights]
         for features, n in rows.items():
             x = [float(f) for f in features] + [1.0]
-            error = 1 / (1 + math.exp(-sum(a * b for a, b in zip(weights, x)))) - target[features[: len(LABELERS)]]
+            error = 1 / (1 + math.exp(-sum(a * b for a, b in zip(weights, x)))) - target[labeler_votes(features)]
             slope = [s + n / total * error * v for s, v in zip(slope, x)]
         weights = [w - 2.0 * s for w, s in zip(weights, slope)]
     return weights

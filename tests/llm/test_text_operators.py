@@ -205,5 +205,17 @@ def test_secrets_are_learned_and_redacted(spark):
     assert by_id[260] == "mail [EMAIL] 😀" and by_id[261] is None
 
 
+def test_dotted_tokens_and_short_passwords_are_redacted(spark):
+    # Tokens and passwords made up for the test.
+    key = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
+    web = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTY3ODkwIiwibmFtZSI6IkpvIn0.dBjftJeZ4CVPmB92K27uhbUJU1p1r_wW1gFWFOEjXk"
+    texts = [f"Authorization: Bearer {web}", f"token: Bearer {web}.", "password: hunter2, then", 'x = {"password": "top, dog!"}', "the secret garden and a password reset"]
+    texts += [f'x token = "{i:04x}{key}" y' for i in range(60)] + [f"see chapter-{i}-of-the-long-book now" for i in range(200)]
+    texts += [f"passwd=fish{i}" for i in range(10)] + ["a1." * 20_000, "token: " * 5_000]
+    by_id = {r["doc_id"]: r["text"] for r in personal_data.redact_documents(odd_docs(spark, texts)).collect()}
+    assert [by_id[i] for i in range(5)] == ["Authorization: Bearer [SECRET]", "token: Bearer [SECRET].", "password: [SECRET], then", 'x = {"password": "[SECRET]"}', texts[4]]
+    assert by_id[5] == 'x token = "[SECRET]" y' and by_id[70] == texts[70] and by_id[265] == "passwd=[SECRET]"
+
+
 def test_default_model_comes_from_the_environment():
     assert sentencepiece_text.default_model().startswith(os.environ["TOKENIZER_DIR"])
