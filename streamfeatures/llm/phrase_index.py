@@ -25,6 +25,7 @@ from streamfeatures.sources.tables import read_table
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
+NEAR_SLOP = 2
 ITEMS_PER_BLOCK = 20_000
 
 #: Letters a-z, digits and everything beyond ASCII make words; A-Z are lower-cased.
@@ -139,10 +140,15 @@ def near_spans(phrase: Phrase, rarest: int, lists: PostingLists, slop: int) -> l
 
     Each occurrence of the rarest term gives the first such span around it.
     """
-    terms = {t for t, _ in phrase.others} - {rarest}
     reach, spans = phrase.length + slop, []
-    for at in lists[rarest]:
-        around = [(p, t) for t in terms for p in lists[t] if abs(p - at) < reach]
+    places = list(lists[rarest])
+    for term, _ in phrase.others:
+        places = [p for p in places if not lists[term].isdisjoint(range(p - reach + 1, p + reach))]
+        if not places:
+            return []
+    terms = {t for t, _ in phrase.others} - {rarest}
+    for at in places:
+        around = [(p, t) for t in terms for p in lists[t].intersection(range(at - reach + 1, at + reach))]
         last = {}
         for place, term in sorted([*around, (at, rarest)]):
             last[term] = place
@@ -240,12 +246,18 @@ def is_contaminated(n_words: Column, n_hit: Column) -> Column:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with how much of it repeats 13-word passages of the benchmark."""
+    """Every document with how much of it repeats 13-word passages of the benchmark.
+
+    Only exact passages count. ``near`` lists where the words of a passage stand
+    close together but changed: in another order or with up to NEAR_SLOP more.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    matches = phrase_matches(docs, read_table(spark, data_dir, "benchmark"), stored=["doc_id"])
-    items = F.array_sort(F.array_distinct(F.transform("found", lambda m: m["item_id"])))
+    matches = phrase_matches(docs, read_table(spark, data_dir, "benchmark"), stored=["doc_id"], slop=NEAR_SLOP)
+    exact = F.filter("found", lambda m: m["exact"])
+    items = F.array_sort(F.array_distinct(F.transform(exact, lambda m: m["item_id"])))
     counted = matches.select(
-        F.col("row.doc_id").alias("doc_id"), "n_words", covered_words(F.col("found")).alias("n_hit"), items.alias("items")
+        F.col("row.doc_id").alias("doc_id"), "n_words", covered_words(exact).alias("n_hit"), items.alias("items"),
+        F.transform(F.filter("found", lambda m: ~m["exact"]), lambda m: m.dropFields("exact")).alias("near"),
     )
     return counted.select(
         "doc_id",
@@ -254,4 +266,5 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"),
+        "near",
     )

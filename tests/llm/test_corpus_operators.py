@@ -113,6 +113,17 @@ def test_phrases_in_blocks_and_close_together(spark, monkeypatch):
     assert {r["row"]["doc_id"]: {(m["item_id"], m["exact"]) for m in r["found"]} for r in found} == {1: {("7", True)}, 2: {("7", False), ("8", True)}, 3: set()}
 
 
+def test_changed_passages_are_listed_but_do_not_count(spark, tmp_path):
+    words = [f"w{i}" for i in range(13)]
+    swapped = [words[1], words[0], *words[2:6], "new", *words[6:]]
+    texts = [" ".join(words), "x " + " ".join(swapped), " ".join(words[:12])]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("i", " ".join(words))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = phrase_index.benchmark_overlap(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r["n_hit"], r["n_items"], r["contaminated"]) for r in rows] == [(13, 1, True), (0, 0, False), (0, 0, False)]
+    assert [[tuple(m) for m in r["near"]] for r in rows] == [[], [("i", 1, 15)], []]
+
+
 def test_url_rules_and_models(spark):
     urls = ["HTTP://A.Example.ORG/es/1?q", "x://example.org/en/12", "x://org/", "x://org", "x://notorg/", None, "no scheme", "a://b://c/d", "x://h.com/fr/#a"]
     urls += [f"x://good{i}.org/story/{i}" for i in range(40)] + [f"x://pills{i}.com/de/buy-{i}" for i in range(40)]
