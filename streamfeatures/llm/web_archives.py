@@ -51,7 +51,9 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
-    firsts = rows.groupBy(F.col("sha1").alias("own")).agg(F.min("page_id").alias("first"))
+    # Stored first: adaptive execution splits the pages of a common payload over
+    # tasks only if no aggregate stands between the shuffle and the join.
+    firsts = reliable_checkpoint(rows.groupBy(F.col("sha1").alias("own")).agg(F.min("page_id").alias("first")))
     joined = rows.join(firsts, F.col("sha1") == F.col("own"))
     revisits = (F.length("payload") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
     return joined.select(

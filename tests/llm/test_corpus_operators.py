@@ -154,6 +154,26 @@ def test_archives_round_trip(spark):
     assert web_archives.read_archives(archives.where("false")).collect() == []
 
 
+def test_pages_of_one_payload_are_written_by_many_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    }
+    pages = spark.range(4000).repartition(8).selectExpr("id as page_id", "sha2(string(id), 256) as url", "if(id % 100 = 0, string(id), 'same') as html")
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        archives = web_archives.write_archives(web_archives.page_records(pages), new_run_dir(spark, "test_archives"))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    same = F.col("payload_bytes") == 4
+    by_archive = [web_archives.read_archives(archives.where(F.col("path") == r["path"])).where(same).count() for r in archives.collect()]
+    assert sum(by_archive) >= 3960 and max(by_archive) < 2000
+
+
 def test_zip64_directories(monkeypatch, tmp_path):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 50)
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)
