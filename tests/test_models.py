@@ -13,7 +13,7 @@ from tests.conftest import data_dir, duck, odd_dir
 
 def kept(folder):
     con = duck(folder)
-    return con.execute(rides._kept_sql(60, "SELECT city, estimate_mins, duration_secs, scaled_error, start_ts, ride_id FROM kept")).fetchall()
+    return con.execute(rides.kept_sql(60, "SELECT city, estimate_mins, duration_secs, scaled_error, start_ts, ride_id FROM kept")).fetchall()
 
 
 def by_city(rows):
@@ -95,7 +95,7 @@ def test_drift_baseline_is_the_earlier_hours(spark):
     path = data_dir("sf0.01")
     hours = defaultdict(list)
     for city, e, end in duck(path).execute(
-        rides._kept_sql(60, "SELECT city, scaled_error / 60.0, timezone('UTC', end_ts) FROM kept")
+        rides.kept_sql(60, "SELECT city, scaled_error / 60.0, timezone('UTC', end_ts) FROM kept")
     ).fetchall():
         hours[(city, end.replace(minute=0, second=0, microsecond=0, tzinfo=None))].append(e)
     got = {(r.city, r.hour_start): r for r in models.bias_drift_detection(spark, path).collect()}
@@ -120,7 +120,7 @@ def test_drift_baseline_is_the_earlier_hours(spark):
 def test_anomaly_scores_cover_every_kept_ride(spark):
     path = data_dir("sf0.01")
     scored = models.duration_anomaly_model(spark, path)
-    n = duck(path).execute(rides._kept_sql(60, "SELECT count(*) FROM kept")).fetchone()[0]
+    n = duck(path).execute(rides.kept_sql(60, "SELECT count(*) FROM kept")).fetchone()[0]
     assert scored.count() == n
     flagged = scored.filter("is_anomaly").count()
     assert 0 < flagged < 0.1 * n

@@ -86,7 +86,7 @@ def test_error_quantiles_within_rank_bounds(spark, folder):
     path = path_of(folder)
     con = duck(path)
     errors = defaultdict(list)
-    for city, e in con.execute(rides._kept_sql(60, "SELECT city, scaled_error / 60.0 FROM kept")).fetchall():
+    for city, e in con.execute(rides.kept_sql(60, "SELECT city, scaled_error / 60.0 FROM kept")).fetchall():
         errors[city].append(e)
     got = {r.city: r for r in landing.approx_error_quantiles_per_city(spark, path).collect()}
     assert set(got) == set(errors)
