@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from streamfeatures.plans import corrections, job, landing, lateness, models, monitoring, produce, records, rides
-from streamfeatures.streaming import jobs
+from streamfeatures.plans import corrections, job, landing, models, monitoring, produce, records, rides
+from streamfeatures.streaming import arrivals, jobs
 
-JOB_MODULES = [rides, records, monitoring, landing, lateness, models, produce, corrections, job, jobs]
+JOB_MODULES = [rides, records, monitoring, landing, models, produce, corrections, job, jobs, arrivals]
 
 
 def find_job(name: str):

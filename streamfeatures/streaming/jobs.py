@@ -21,13 +21,13 @@ from streamfeatures.plans import records as rec
 from streamfeatures.plans import rides
 from streamfeatures.sources import tables
 from streamfeatures.sources.streams import read_file_stream, read_record_stream, read_table_stream
+from streamfeatures.streaming.batches import current_state_table
+from streamfeatures.streaming.progress import ProgressJournal
 from streamfeatures.streaming.sinks import (
     Workspace,
     append_table,
     cluster_for_partitioned_write,
-    current_state_table,
     drain,
-    late_rows,
     record_late_rows,
     replay_into,
     set_table_metadata,
@@ -131,10 +131,12 @@ def run_matched_rides(
     pairs = rides.enforce(rides.pair_rides(starts, ends, lower), [rides.null_columns_rule()])
     pairs = cluster_for_partitioned_write(pairs, ["city"])
     table = ws.table("rides")
-    query = drain(append_table(pairs, table, ws.checkpoint("rides"), partition_by=["city"]))
+    with ProgressJournal(spark, f"{ws.root}/progress") as journal:
+        query = journal.drain(append_table(pairs, table, ws.checkpoint("rides"), partition_by=["city"]))
+    late = journal.late_rows(query)
     set_table_metadata(spark, table, "bronze", "complete pairs of a ride's start and its end, stored by city")
-    record_late_rows(spark, table, late_rows(query))
-    return table, late_rows(query)
+    record_late_rows(spark, table, late)
+    return table, late
 
 
 def stream_matched_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,10 +184,12 @@ def run_city_bias_stream(
     rides_table, _ = run_matched_rides(spark, data_dir, ws)
     stored = read_table_stream(spark, rides_table)
     table = ws.table("city_bias_windows")
-    query = drain(append_table(window_stream(stored, unit, delay), table, ws.checkpoint("city_bias_windows")))
+    with ProgressJournal(spark, f"{ws.root}/progress") as journal:
+        query = journal.drain(append_table(window_stream(stored, unit, delay), table, ws.checkpoint("city_bias_windows")))
+    late = journal.late_rows(query)
     set_table_metadata(spark, table, "silver", "mean estimate error of each city's closed 30-minute windows")
-    record_late_rows(spark, table, late_rows(query))
-    return table, late_rows(query)
+    record_late_rows(spark, table, late)
+    return table, late
 
 
 def stream_city_bias_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +206,7 @@ def city_bias_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = read_table_stream(spark, windows_table).groupBy("city").agg(
         F.max_by("bias", "window_end").alias("latest_bias")
     )
-    path = f"{ws.root}/state/city_bias_latest"
-    drain(current_state_table(latest, path, ws.checkpoint("city_bias_latest")))
-    return spark.read.parquet(path)
+    return current_state_table(latest, f"{ws.root}/state/city_bias_latest", ws.checkpoint("city_bias_latest")).newest()
 
 
 def watermarked_landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +355,7 @@ def dedup_record_stream(stream: DataFrame) -> DataFrame:
     Records may arrive in any order, so there is no watermark: one would drop
     records that were never seen. The state holds the key of every record.
     """
-    return stream.dropDuplicates(["shard_id", "sequence_number", "arrival_ts"]).select(*rec.RECORD_COLUMNS)
+    return stream.dropDuplicates(["shard_id", "sequence_number"]).select(*rec.RECORD_COLUMNS)
 
 
 def stream_dedup_start_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,6 +380,4 @@ def stream_shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     start = read_record_stream(spark, _path(data_dir, tables.START_RECORDS)).withColumn("stream", F.lit("start"))
     end = read_record_stream(spark, _path(data_dir, tables.END_RECORDS)).withColumn("stream", F.lit("end"))
     counts = throughput_per_minute(start.unionByName(end))
-    path = f"{ws.root}/state/shard_throughput"
-    drain(current_state_table(counts, path, ws.checkpoint("shard_throughput")))
-    return spark.read.parquet(path)
+    return current_state_table(counts, f"{ws.root}/state/shard_throughput", ws.checkpoint("shard_throughput")).newest()

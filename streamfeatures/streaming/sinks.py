@@ -1,5 +1,5 @@
-"""Streaming sinks: append to named tables with checkpoints, keep a
-current-state table, replay a source, and attach table metadata.
+"""Streaming sinks: append to named tables with checkpoints, replay a source,
+and attach table metadata.
 
 Every table a job run writes lives in a schema created under a fresh folder
 below ``spark.checkpoint.dir`` (shared storage on a cluster), next to the
@@ -154,47 +154,6 @@ def derive_table(
     )
 
 
-def late_rows(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its progress history."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(n or 0)
-    return total
-
-
-def current_state_table(
-    stream: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    fmt: str = DEFAULT_FORMAT,
-    available_now: bool = True,
-    partitions: int | None = None,
-) -> StreamingQuery:
-    """Keep one replaceable row per key: each micro-batch overwrites the table
-    with the full current state of a keyed aggregate (complete mode).
-
-    Rewriting the same batch again writes the same rows, so an update is safe
-    to repeat. The aggregate's state holds one row per key. A Parquet
-    overwrite is not atomic: a reader listing the folder mid-write can see it
-    empty, so readers that need atomic swaps should use a transactional
-    table format through ``fmt``.
-    """
-
-    # Readers find a table even if no row ever comes in.
-    stream.sparkSession.createDataFrame([], stream.schema).write.mode("ignore").format(fmt).save(table_path)
-
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(table_path)
-
-    writer = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(overwrite)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    with state_partitions(stream.sparkSession, partitions):
-        return writer.start()
-
-
 def set_table_metadata(spark: SparkSession, table: str, tier: str, description: str) -> None:
     """Attach a quality tier and a one-line description to a table."""
     text = description.replace("'", "\\'")
@@ -205,10 +164,8 @@ LATE_ROWS_PROPERTY = "rows_dropped_as_late"
 
 
 def record_late_rows(spark: SparkSession, table: str, rows: int) -> None:
-    """Add to the number of rows that the queries feeding ``table`` dropped as late."""
-    known = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    total = int(known.get(LATE_ROWS_PROPERTY, 0)) + int(rows)
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LATE_ROWS_PROPERTY}' = '{total}')")
+    """Record how many rows the query feeding ``table`` has dropped as late so far."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LATE_ROWS_PROPERTY}' = '{rows}')")
 
 
 def table_is_empty(spark: SparkSession, table: str) -> bool:

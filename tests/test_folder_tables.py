@@ -11,7 +11,7 @@ from streamfeatures.plans import models, records, rides
 from streamfeatures.sources import tables
 from streamfeatures.sources.streams import read_record_stream
 from streamfeatures.streaming import jobs
-from streamfeatures.streaming.sinks import Workspace, append_table, drain, record_late_rows
+from streamfeatures.streaming.sinks import Workspace, append_table, drain
 from tests.conftest import data_dir, rows_of
 
 NAMES = [tables.RIDE_STARTS, tables.RIDE_ENDS, tables.START_RECORDS, tables.END_RECORDS]
@@ -50,14 +50,6 @@ def test_deduplication_over_shuffled_batches(spark):
     assert rows_of(spark.table(ws.table("dedup"))) == rows_of(records.dedup_start_records(spark, data_dir("sf0.001")))
 
 
-def test_late_row_counts_add_up(spark):
-    ws = Workspace(spark, "late_counts")
-    spark.range(1).write.saveAsTable(ws.table("t"))
-    for rows in (3, 0, 4):
-        record_late_rows(spark, ws.table("t"), rows)
-    assert spark.sql(f"SHOW TBLPROPERTIES {ws.table('t')} ('rows_dropped_as_late')").first()["value"] == "7"
-
-
 def test_a_shift_is_flagged_in_small_and_large_cities(spark):
     """Made-up rides: the last hour is 15 minutes off in every city."""
     path = new_run_dir(spark, "drift")

@@ -140,18 +140,17 @@ def test_windows_over_many_batches_never_exceed_batch(spark):
     e_log = jobs.land_log(ends, f"{ws.root}/logs/ends", 4, ["end_ts"])
     table, _ = jobs.run_matched_rides(spark, path, ws, max_files_per_trigger=1, starts_path=s_log, ends_path=e_log)
     stored = spark.readStream.option("maxFilesPerTrigger", "3").table(table)
-    q = drain(append_table(jobs.window_stream(stored, "raw", timedelta(0)), ws.table("w"), ws.checkpoint("w")))
+    drain(append_table(jobs.window_stream(stored, "raw", timedelta(0)), ws.table("w"), ws.checkpoint("w")))
     streamed = {(r.city, r.window_end): r for r in spark.table(ws.table("w")).collect()}
     batch = {(r.city, r.window_end): r for r in rides.bias_windows(rides.kept_rides(starts, ends, "raw"), "raw").collect()}
     assert streamed and set(streamed) <= set(batch)
     assert all(streamed[k].rides <= batch[k].rides for k in streamed)
     exact = sum(1 for k in streamed if streamed[k].rides == batch[k].rides and abs(streamed[k].bias - batch[k].bias) < 1e-9)
     assert exact >= 0.9 * len(streamed)
-    assert jobs.late_rows(q) >= 0
 
 
 def test_current_state_update_is_idempotent(spark):
-    from streamfeatures.streaming.sinks import current_state_table
+    from streamfeatures.streaming.batches import current_state_table
 
     path = data_dir("sf0.01")
     ws = Workspace(spark, "test_state")
@@ -162,11 +161,9 @@ def test_current_state_update_is_idempotent(spark):
         )
 
     target = f"{ws.root}/state/latest"
-    drain(current_state_table(latest(), target, ws.checkpoint("latest")))
-    first = rows_of(spark.read.parquet(target))
+    first = rows_of(current_state_table(latest(), target, ws.checkpoint("latest")).newest())
     # The same input again, from a fresh checkpoint: the table is rewritten, not appended to.
-    drain(current_state_table(latest(), target, ws.checkpoint("latest_again")))
-    assert rows_of(spark.read.parquet(target)) == first
+    assert rows_of(current_state_table(latest(), target, ws.checkpoint("latest_again")).newest()) == first
     assert_same(first, rows_of(rides.city_bias_latest(spark, path)))
 
 
