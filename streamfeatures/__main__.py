@@ -16,10 +16,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from streamfeatures.plans import corrections, job, landing, models, monitoring, produce, records, rides
-from streamfeatures.streaming import arrivals, jobs
+from streamfeatures.plans import clustered, corrections, job, landing, models, monitoring, produce, records, refresh, rides
+from streamfeatures.streaming import arrivals, bias_tables, jobs, resume
 
-JOB_MODULES = [rides, records, monitoring, landing, models, produce, corrections, job, jobs, arrivals]
+JOB_MODULES = [
+    rides, records, monitoring, landing, models, produce, corrections, clustered, refresh, job, jobs, arrivals, bias_tables, resume
+]
 
 
 def find_job(name: str):

@@ -60,7 +60,8 @@ def observe_violations(df: DataFrame, rules: Sequence[Rule], name: str) -> tuple
     """
     observation = Observation(name)
     metrics = [F.count_if(r.fails()).alias(r.name) for r in rules]
-    return df.observe(observation, *metrics), observation
+    # A stream reports by name, as it makes one set of counts per micro-batch.
+    return df.observe(name if df.isStreaming else observation, *metrics), observation
 
 
 def enforce_observed(df: DataFrame, rules: Sequence[Rule], name: str) -> tuple[DataFrame, Observation]:

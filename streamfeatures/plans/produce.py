@@ -174,16 +174,18 @@ def stream_publish_ride_records(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def land_generated(spark: SparkSession, specs: list, rows: int, ws: Workspace, name: str, batches: int = 2) -> DataFrame:
+def land_generated(
+    spark: SparkSession, specs: list, rows: int, ws: Workspace, name: str, batches: int = 2, publish=lambda rides: rides
+) -> DataFrame:
     """Generate ``rows`` rides as a stream and land them in a table, in ``batches`` parts.
 
     Each run adds the part after the last one in the checkpoint, so a stopped
-    job continues where it was.
+    job continues where it was. ``publish`` turns the rides into what is stored.
     """
     table, size = ws.table(name), max(1, -(-rows // batches))
     while True:
         stream = generate_stream(spark, specs, rows_per_batch=size, seed=SEED).where(F.col("ride_id") < rows)
-        drain(append_table(stream, table, ws.checkpoint(name)))
+        drain(append_table(publish(stream), table, ws.checkpoint(name)))
         if spark.table(table).count() >= rows:
             return spark.table(table)
 
@@ -197,3 +199,36 @@ def stream_generate_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return starts.select(F.lit("start").alias("stream"), "ride_id", F.col("start_ts").alias("event_ts"), "estimate_mins", "city").unionByName(
         ends.select(F.lit("end").alias("stream"), "ride_id", F.col("end_ts").alias("event_ts")), allowMissingColumns=True
     )
+
+
+def generated_records(wire: dict[str, str], shards: int = SHARDS):
+    """A step that turns generated rides into complete records.
+
+    The sequence number is that of the ride, so a task that runs again gives
+    the same records, and the table's commit log shows readers a batch as a whole.
+    """
+
+    def publish(rides: DataFrame) -> DataFrame:
+        records = to_records(rides, wire, include_copy=True)
+        return records.select(
+            F.lpad("partition_key", 19, "0").alias("sequence_number"),
+            shard_of("partition_key", shards).alias("shard_id"),
+            "partition_key",
+            F.current_timestamp().alias("arrival_ts"),
+            "data",
+        )
+
+    return publish
+
+
+def stream_produce_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many generated starts and ends as the landing history has starts, streamed straight into record tables."""
+    ws = Workspace(spark, "produced_rides")
+    rows = tables.ride_starts(spark, data_dir).count()
+    produced = [
+        land_generated(spark, specs, rows, ws, f"{stream}_records", publish=generated_records(wire)).withColumn("stream", F.lit(stream))
+        for stream, specs, wire in [("start", start_specs(), START_WIRE), ("end", end_specs(), END_WIRE)]
+    ]
+    return produced[0].unionByName(produced[1]).select(
+        "stream", "shard_id", "sequence_number", "partition_key", "arrival_ts", "data"
+    )

@@ -55,7 +55,7 @@ class BatchTable:
     def newest(self, before: int | None = None) -> DataFrame:
         """Rows of the last batch published, or of the last one before a given batch."""
         last = max(b for b in self.batches() if before is None or b < before)
-        return self.spark.read.schema(self.schema).parquet(self._folder(last))
+        return self.one(last)
 
     def name_newest(self, view: str, tier: str, description: str) -> None:
         """Let SQL readers find the newest batch as ``view``, with its quality tier and description."""
@@ -66,9 +66,15 @@ class BatchTable:
             f"SELECT {columns} FROM {stored} WHERE batch = (SELECT max(batch) FROM {stored})"
         )
 
-    def read(self) -> DataFrame:
-        """Rows of all published batches."""
-        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
+    def read(self, before: int | None = None, numbered: bool = False) -> DataFrame:
+        """Rows of all published batches, or of those before a given one; ``numbered`` keeps their ``batch``."""
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        rows = rows if before is None else rows.where(rows.batch < before)
+        return rows if numbered else rows.drop("batch")
+
+    def one(self, batch_id: int) -> DataFrame:
+        """Rows of one published batch."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
 
     def stream(self) -> DataFrame:
         """The batches as a stream, each read once it is published."""
