@@ -218,8 +218,11 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                 at += size
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    ranges = record_ranges(archives)
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD_SCHEMA)
+    # A range takes few bytes until it is read, so without a stated number
+    # adaptive execution would give all of them to one task.
+    ranges = reliable_checkpoint(record_ranges(archives))
+    tasks = min(ranges.count(), int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return ranges.repartition(max(1, tasks)).mapInArrow(read, RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
