@@ -163,6 +163,10 @@ def search(index: Column, plan: dict[int, list[Phrase]], slop: int) -> Column:
     """Matches of the planned phrases in a row's postings."""
     anchors = np.array(sorted(plan), np.int32)
 
+    def in_order(match: tuple) -> tuple:
+        (item_id, start, end), _ = match
+        return item_id is None, item_id or "", start, end
+
     @F.arrow_udf(MATCH_TYPE)
     def matches(terms: pa.Array, counts: pa.Array, positions: pa.Array) -> pa.Array:
         out: list[list[dict]] = [[] for _ in range(len(terms))]
@@ -178,7 +182,7 @@ def search(index: Column, plan: dict[int, list[Phrase]], slop: int) -> Column:
                     if slop:
                         for start, end in near_spans(phrase, term, own, slop):
                             found.setdefault((phrase.item_id, start, end), False)
-            out[i] = [{"item_id": k[0], "start": k[1], "end": k[2], "exact": v} for k, v in sorted(found.items())]
+            out[i] = [{"item_id": k[0], "start": k[1], "end": k[2], "exact": v} for k, v in sorted(found.items(), key=in_order)]
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("exact", pa.bool_())])))
 
     return matches.asNondeterministic()(index["terms"], index["counts"], index["positions"])
@@ -199,7 +203,8 @@ def phrase_matches(
     name can clash), ``n_words`` and ``found``: the item, the word positions
     (end exclusive) and whether the phrase stands there exactly or, with
     ``slop``, its terms stand close together. Null or empty documents and items
-    have no words and match nothing; items sharing an id count as one.
+    have no words and match nothing. Items sharing an id count as one, as do
+    those without an id.
 
     The index is a Parquet table under ``spark.checkpoint.dir``. Test items are
     looked up in blocks of about ITEMS_PER_BLOCK, each with an index of its own
