@@ -14,6 +14,7 @@ the texts; the driver sees one row for each pattern of votes.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,8 @@ NAMED = (
 )
 LONG_TOKEN = r"(?<![A-Za-z0-9_/+.-])(?=[A-Za-z0-9_/+.-]*[0-9])(?=[A-Za-z0-9_/+.-]*[A-Za-z])(?>[A-Za-z0-9_/+.-]{15,}[A-Za-z0-9_/+-])(?!@[A-Za-z0-9])"
 CANDIDATE = f"{NAMED}|{LONG_TOKEN}"
+SPANS = "array<struct<start:int,end:int,match:string,before:string>>"
+GROUP_SPANS = 64
 SHORT_CHARS = 16
 CONTEXT_CHARS = 24
 LABELERS = ["encoded", "named", "assigned", "mixed"]
@@ -52,28 +55,52 @@ FEATURES = [*LABELERS, "long", "short"]
 Votes = tuple[bool | None, ...]
 
 
-def spans(text: Column, pattern: str, start_context: int = 0) -> Column:
-    """All matches of a pattern in code points: start, end, match, and text before."""
-    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pieces = F.arrays_zip(gaps.alias("gap"), matches.alias("match"))
-    found = F.aggregate(
-        F.slice(pieces, 1, F.size(matches)),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string,before:string>>").alias("out")),
-        lambda done, p: F.struct(
-            (done["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("at"),
-            F.array_append(
-                done["out"],
-                F.struct(
-                    (done["at"] + F.length(p["gap"])).alias("start"),
-                    (done["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("end"),
-                    p["match"].alias("match"),
-                    F.right(p["gap"], F.lit(start_context)).alias("before"),
-                ),
-            ).alias("out"),
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def grouped(items: Column, size: int) -> Column:
+    """An array cut into arrays of at most ``size`` items, the last one shorter."""
+    return let(items, lambda all: F.transform(F.sequence(F.lit(1), F.greatest(F.size(all), F.lit(1)), F.lit(size)), lambda at: F.slice(all, at, size)))
+
+
+def _joined(parts: Column) -> Column:
+    """Neighbouring parts of a text as one: their length, and their spans moved to their places."""
+
+    def moved(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["match"].alias("match"), span["before"].alias("before"))
+
+    return F.aggregate(
+        parts,
+        F.struct(F.lit(0).alias("length"), F.array().cast(f"array<{SPANS}>").alias("spans")),
+        lambda done, part: F.struct(
+            (done["length"] + part["length"]).alias("length"),
+            F.array_append(done["spans"], F.transform(part["spans"], lambda s: moved(s, done["length"]))).alias("spans"),
         ),
-        lambda done: done["out"],
+        lambda done: F.struct(done["length"].alias("length"), F.flatten(done["spans"]).alias("spans")),
     )
-    return found
+
+
+def spans(text: Column, pattern: str, valid: Callable[[Column], Column] = lambda match: F.lit(True), start_context: int = 0) -> Column:
+    """All valid matches of a pattern in code points: start, end, match, and text before.
+
+    Appending to an array copies it, so spans are first gathered in small
+    groups: the time grows with the number of matches, not with its square.
+    """
+    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    pieces = F.arrays_zip(gaps.alias("gap"), matches.alias("match"))
+
+    def part(piece: Column) -> Column:
+        start, end = F.length(piece["gap"]), F.length(piece["gap"]) + F.length(piece["match"])
+        before = F.right(piece["gap"], F.lit(start_context))
+        span = F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("match"), before.alias("before"))
+        return F.struct(end.alias("length"), F.when(valid(piece["match"]), F.array(span)).otherwise(_none()).alias("spans"))
+
+    parts = F.transform(F.filter(pieces, lambda piece: piece["match"].isNotNull()), part)
+    for _ in range(2):
+        parts = F.transform(grouped(parts, GROUP_SPANS), _joined)
+    return _joined(parts)["spans"]
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -89,18 +116,18 @@ def _valid(kind: str, match: Column) -> Column:
 
 
 def _none() -> Column:
-    return F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
+    return F.array().cast(SPANS)
 
 
 def base_spans(text: Column, kind: str) -> Column:
     """Checked matches of one of the fixed kinds; failing ones are dropped."""
     possible = text.contains(SIGNS[kind]) & text.rlike("[0-9]") if kind != "email" else text.contains("@")
-    return F.when(possible, F.filter(spans(text, PATTERNS[kind]), lambda s: _valid(kind, s["match"]))).otherwise(_none())
+    return F.when(possible, spans(text, PATTERNS[kind], lambda match: _valid(kind, match))).otherwise(_none())
 
 
 def candidates(text: Column) -> Column:
     """Long tokens and named values that may be secrets, with the text before."""
-    return F.when(text.rlike(f"[0-9]|{NAME}"), spans(text, CANDIDATE, CONTEXT_CHARS)).otherwise(_none())
+    return F.when(text.rlike(f"[0-9]|{NAME}"), spans(text, CANDIDATE, start_context=CONTEXT_CHARS)).otherwise(_none())
 
 
 def _features(candidate: Column) -> dict[str, Column]:
@@ -202,15 +229,31 @@ def redacted(text: Column, personal: Column) -> Column:
         mark = F.lit(f"[{kind.upper()}]").alias("mark")
         return F.transform(personal[kind], lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), mark))
 
+    def rewritten(group: Column, done: Column) -> Column:
+        """The text from where ``done`` ends to the end of a group's spans."""
+        return let(
+            text.substr(done["at"] + 1, F.greatest(F.array_max(group["end"]) - done["at"], F.lit(0))),
+            lambda part: F.aggregate(
+                group,
+                F.struct(F.lit("").alias("out"), done["at"].alias("at")),
+                lambda d, s: F.struct(
+                    F.when(s["start"] < d["at"], d["out"])
+                    .otherwise(F.concat(d["out"], part.substr(d["at"] - done["at"] + 1, s["start"] - d["at"]), s["mark"]))
+                    .alias("out"),
+                    F.greatest(d["at"], s["end"]).alias("at"),
+                ),
+                lambda d: d["out"],
+            ),
+        )
+
     kinds = [*PATTERNS, SECRET]
     done = F.aggregate(
-        F.array_sort(F.concat(*map(marked, kinds))),
-        F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda d, s: F.struct(
-            F.when(s["start"] < d["at"], d["out"]).otherwise(F.concat(d["out"], text.substr(d["at"] + 1, s["start"] - d["at"]), s["mark"])).alias("out"),
-            F.greatest(d["at"], s["end"]).alias("at"),
+        grouped(F.array_sort(F.concat(*map(marked, kinds))), GROUP_SPANS),
+        F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("at")),
+        lambda d, group: F.struct(
+            F.array_append(d["out"], rewritten(group, d)).alias("out"), F.greatest(d["at"], F.array_max(group["end"])).alias("at")
         ),
-        lambda d: F.concat(d["out"], text.substr(d["at"] + 1, F.length(text))),
+        lambda d: F.concat(F.array_join(d["out"], ""), text.substr(d["at"] + 1, F.length(text))),
     )
     return F.when(reduce(lambda a, b: a + b, [F.size(personal[k]) for k in kinds]) > 0, done).otherwise(text)
 
