@@ -16,11 +16,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from streamfeatures.plans import clustered, corrections, job, landing, models, monitoring, produce, records, refresh, rides
-from streamfeatures.streaming import arrivals, bias_tables, jobs, resume
+from streamfeatures.plans import clustered, corrections, job, landing, models, monitoring, produce, records, refresh, rides, tracing
+from streamfeatures.streaming import arrivals, bias_tables, current_rides, jobs, resume
 
 JOB_MODULES = [
-    rides, records, monitoring, landing, models, produce, corrections, clustered, refresh, job, jobs, arrivals, bias_tables, resume
+    rides, records, monitoring, landing, models, produce, corrections, clustered, refresh, tracing, job, jobs,
+    arrivals, bias_tables, current_rides, resume,
 ]
 
 
