@@ -20,41 +20,47 @@ BLOCK_TURNS = 256
 TURN_TEMPLATE = "<|%s|>\n%s\n"
 
 
-def _numbered_turns(turns: DataFrame) -> DataFrame:
-    """Distinct turns with their position from 1 and running hashes (h1, h2).
+def _turn_digests(turns: DataFrame) -> DataFrame:
+    """Turns with two 64-bit hashes (a, b) of role and text, which stand for them."""
+    told = F.struct("role", "text", F.col("role").isNull(), F.col("text").isNull())
+    return turns.where("conv_id is not null").select(
+        "conv_id", "turn", "role", "text", F.xxhash64(told, F.lit(1)).alias("a"), F.xxhash64(F.lit(2), told).alias("b")
+    )
+
+
+def _prefix_hashes(digests: DataFrame) -> DataFrame:
+    """Distinct turns with their number of copies, their position from 1, and two
+    hashes (h1, h2) of the conversation up to them.
 
     Positions and hashes are summed within blocks of turn numbers first and
     then over the blocks, so that a very long conversation is spread over many
-    tasks. Turns of one number that differ are ordered by role and text.
+    tasks. No role or text is needed here.
     """
-    rows = turns.select("conv_id", "turn", "role", "text").where("conv_id is not null").distinct()
-    rows = rows.withColumn("block", F.floor(F.coalesce(F.col("turn"), F.lit(-1)) / BLOCK_TURNS))
-    order = [F.col("turn").asc_nulls_first(), "role", "text"]
-    within = Window.partitionBy("conv_id", "block").orderBy(*order)
-    rows = rows.withColumn("n", F.row_number().over(within))
+    block = F.floor(F.coalesce(F.col("turn"), F.lit(-1)) / BLOCK_TURNS).alias("block")
+    rows = digests.groupBy("conv_id", block, "turn", "a", "b").agg(F.count("*").alias("copies"))
+    rows = rows.withColumn("n", F.row_number().over(Window.partitionBy("conv_id", "block").orderBy(F.col("turn").asc_nulls_first(), "a", "b")))
     blocks = rows.groupBy("conv_id", "block").agg(F.count("*").alias("turns"))
     before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("conv_id")
     blocks = blocks.select(
-        "conv_id", "block", F.coalesce(F.sum("turns").over(before), F.lit(0)).alias("earlier"), F.sum("turns").over(whole).alias("length")
+        "conv_id",
+        "block",
+        F.coalesce(F.sum("turns").over(before), F.lit(0)).alias("earlier"),
+        F.sum("turns").over(Window.partitionBy("conv_id")).alias("length"),
     )
-    placed = rows.join(blocks, ["conv_id", "block"]).withColumn("position", F.col("n") + F.col("earlier"))
-    return placed.select("conv_id", "block", "position", "length", "role", "text")
-
-
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, two 64-bit hashes of the conversation up to it."""
-    told = F.struct(F.col("position"), F.coalesce("role", F.lit("")), F.col("role").isNull(), F.coalesce("text", F.lit("")), F.col("text").isNull())
-    parts = turns.select("conv_id", "block", "position", "length", F.xxhash64(told, F.lit(1)).alias("a"), F.xxhash64(F.lit(2), told).alias("b"))
+    placed = rows.join(blocks, ["conv_id", "block"]).withColumn("position", F.col("n") + F.col("earlier")).drop("n", "earlier")
+    parts = placed.withColumns({"p1": F.xxhash64("position", "a", "b"), "p2": F.xxhash64("b", "position", "a")})
+    parts = reliable_checkpoint(parts)
     running = Window.partitionBy("conv_id", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    within = parts.select("conv_id", "block", "position", "length", *[_exact_sum(c, running).alias(c) for c in "ab"])
-    sums = parts.groupBy("conv_id", "block").agg(*[_exact_sum(c).alias(c) for c in "ab"])
-    before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parts.groupBy("conv_id", "block").agg(*[_exact_sum(c).alias(c) for c in ("p1", "p2")])
     offsets = sums.select(
-        F.col("conv_id"), "block", *[F.coalesce(_exact_sum(c, before), F.lit(0).cast("decimal(28,0)")).alias(f"{c}0") for c in "ab"]
+        "conv_id", "block", *[F.coalesce(_exact_sum(c, before), F.lit(0).cast("decimal(28,0)")).alias(f"{c}_before") for c in ("p1", "p2")]
+    )
+    within = parts.withColumns({c: _exact_sum(c, running) for c in ("p1", "p2")})
+    return within.join(offsets, ["conv_id", "block"]).select(
+        *["conv_id", "turn", "a", "b", "copies", "position", "length"],
+        (F.col("p1") + F.col("p1_before")).alias("h1"),
+        (F.col("p2") + F.col("p2_before")).alias("h2"),
     )
-    joined = within.join(offsets, ["conv_id", "block"])
-    return joined.select("conv_id", "position", "length", (F.col("a") + F.col("a0")).alias("h1"), (F.col("b") + F.col("b0")).alias("h2"))
 
 
 def _exact_sum(column: str, window: Window | None = None) -> Column:
@@ -69,16 +75,30 @@ def final_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has the columns conv_id, turn, role and text; others are ignored.
     Returns conv_id, position (from 1), length, role and text. Repeated rows
     count once and rows without a conv_id are left out; a null turn number
-    comes first, a null role or text equals only another null. Of conversations
-    with the same turns, the one with the smallest id stays.
+    comes first, a null role or text equals only another null. Different turns
+    of one number come in an order that depends only on their role and text.
+    Of conversations with the same turns, the one with the smallest id stays.
+
+    Turns are compared by digests; only at the end are the texts of the
+    conversations that stay joined to them.
     """
-    numbered = _numbered_turns(turns)
-    hashes = reliable_checkpoint(_prefix_hashes(numbered))
+    digests = _turn_digests(turns)
+    hashes = reliable_checkpoint(_prefix_hashes(digests))
     keys = ["position", "h1", "h2"]
     whole = hashes.where("position = length").groupBy(*keys).agg(F.min("conv_id").alias("conv_id"))
     begun = hashes.where("position < length").select(*keys).distinct()
     kept = whole.join(begun, keys, "left_anti").select("conv_id")
-    return numbered.join(kept, "conv_id", "left_semi").select("conv_id", "position", "length", "role", "text")
+    places = hashes.join(kept, "conv_id", "left_semi").select("conv_id", "turn", "a", "b", "copies", "position", "length")
+    places = reliable_checkpoint(places)
+
+    def told(of: DataFrame) -> DataFrame:
+        p = of.alias("p")
+        same = [F.col(f"t.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("conv_id", "turn", "a", "b")]
+        return digests.alias("t").join(p, same).select("p.conv_id", "position", "length", "role", "text")
+
+    repeated = places.where("copies > 1")
+    once = told(places.where("copies = 1"))
+    return once if repeated.isEmpty() else once.union(told(repeated).dropDuplicates(["conv_id", "position"]))
 
 
 def render(turns: DataFrame, part_turns: int = BLOCK_TURNS) -> DataFrame:
