@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamfeatures.functions.measures import bucket_index
+from streamfeatures.functions.measures import bucket_index, truncate_to
 
 MICROS = 1_000_000
 
@@ -195,3 +195,21 @@ def streaming_window_sums(
     )
     aggs = [F.sum(c).alias(n) for n, c in sums.items()] + [F.count(F.lit(1)).alias(count_name)]
     return grouped.agg(*aggs).select(*keys, F.col("window.end").alias(end_name), *sums.keys(), count_name)
+
+
+def totals_so_far(rows: DataFrame, keys: Sequence[str], time_col: str, sums: Sequence[str], step: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """Replace each column of ``sums`` by its total over the key's rows up to that time.
+
+    Rows of the same time count for each other; nulls count as 0. Totals are taken
+    within steps of time first and then over the steps, so that a key with much of
+    the data is spread over many tasks.
+    """
+    rows = rows.withColumn("_step", truncate_to(time_col, to_micros(step)))
+    by_step = [*keys, "_step"]
+    before = Window.partitionBy(*keys).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*by_step).orderBy(time_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = rows.groupBy(*by_step).agg(*[F.sum(c).alias(f"_{c}") for c in sums])
+    earlier = steps.select(*by_step, *[F.sum(f"_{c}").over(before).alias(f"_{c}") for c in sums])
+    totals = {c: F.coalesce(F.sum(c).over(within), F.lit(0)) for c in sums}
+    joined = rows.withColumns(totals).join(earlier, by_step)
+    return joined.withColumns({c: F.col(c) + F.coalesce(f"_{c}", F.lit(0)) for c in sums}).drop("_step", *[f"_{c}" for c in sums])
