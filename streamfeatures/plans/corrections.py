@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamfeatures.config import reliable_checkpoint
 from streamfeatures.functions.measures import truncate_to
 from streamfeatures.plans import rides
 from streamfeatures.sources import tables
@@ -50,8 +51,9 @@ def bias_correction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only rides with a known bias count, so that both means cover the same rides.
     """
-    pairs = rides.kept_pairs(*rides.load(spark, data_dir), "minutes").select("start_ts", "city", "estimate_mins", "duration_secs")
-    known = with_known_bias(pairs, rides.city_bias_windows_minutes(spark, data_dir)).where("bias is not null")
+    pairs = rides.kept_pairs(*rides.load(spark, data_dir), "minutes")
+    pairs = reliable_checkpoint(pairs.select("start_ts", "end_ts", "city", "estimate_mins", "duration_secs"))
+    known = with_known_bias(pairs.drop("end_ts"), rides.bias_windows(pairs, "minutes")).where("bias is not null")
     actual = F.col("duration_secs") / 60
     return known.groupBy("city").agg(
         F.count(F.lit(1)).alias("rides"),

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamfeatures.config import reliable_checkpoint
 from streamfeatures.functions.measures import scaled_error, utc_day_of_week, utc_hour_of_day
 from streamfeatures.operators.robust import robust_location
 from streamfeatures.operators.temporal import tumbling_sums
@@ -110,7 +111,7 @@ def split_train_test(rows: DataFrame, cutoff: datetime = TRAIN_BEFORE) -> tuple[
 
 def ride_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on rides started before the cutoff; predict the length of the others."""
-    rows = with_model_inputs(kept_pairs(*load(spark, data_dir), "minutes"))
+    rows = reliable_checkpoint(with_model_inputs(kept_pairs(*load(spark, data_dir), "minutes")))
     train, test = split_train_test(rows)
     model = duration_pipeline().fit(train)
     return model.transform(test).select("ride_id", "start_ts", "predicted_secs")
@@ -125,7 +126,7 @@ def duration_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     per-city quantiles (bounded memory however large a city is). Rides with
     ``|score| > 3.5`` are flagged.
     """
-    rows = with_model_inputs(kept_pairs(*load(spark, data_dir), "minutes"))
+    rows = reliable_checkpoint(with_model_inputs(kept_pairs(*load(spark, data_dir), "minutes")))
     scored = duration_pipeline().fit(rows).transform(rows)
     scored = scored.withColumn("residual_secs", F.col("duration_secs") - F.col("predicted_secs"))
     med = scored.groupBy("city").agg(F.percentile_approx("residual_secs", 0.5, 10_000).alias("_med"))
