@@ -162,6 +162,32 @@ in the Software without restriction, including without limitation the rights"""
     assert [family for _, family in found[3]] == ["CC-BY"] and found[4] == []
 
 
+def test_shared_negated_and_unknown_licence_notices():
+    model = licence_notices.fit(["the cat sat on the mat", "we went to the market under the bridge"] * 50)
+    cases = {
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "Released under the MIT License and licensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "Licensed under the Eclipse Public License, Version 2.0.": ["unknown"],
+        "Licensed under the Apache License, Version 1.1.": ["unknown"],
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.": ["unknown"],
+        "Not released under the MIT License.": [],
+        "This program is not\nlicensed under the GNU General Public License, version 3.": [],
+        "It was never licensed under the Eclipse Public License.": [],
+        "Not for sale. Released under the MIT License.": ["MIT"],
+        "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.": ["CC-BY-SA"],
+        "He was released under the terms of the old treaty, and has a license to fish.": [],
+    }
+    assert {text: sorted(n[0] for _, n in model.notices(text)) for text in cases} == cases
+
+
+def test_training_sentences_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(licence_notices, "TRAINING_SENTENCES", 20)
+    docs = odd_docs(spark, [f"Sentence {i} is here. Another one is {i}." for i in range(500)] + [None, "", "x" * 5000])
+    sentences = licence_notices.sample_sentences(docs)
+    assert len(sentences) == 20 and max(map(len, sentences)) < 30
+    assert licence_notices.sample_sentences(docs.where("false")) == []
+
+
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
