@@ -13,7 +13,7 @@ def _point_to_smallest(links: DataFrame) -> DataFrame:
     smallest neighbour (or to the node itself if that is smaller)."""
     both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     hubs = both.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("hub"))
-    hubs = hubs.select("node", F.least("node", "hub").alias("hub"))
+    hubs = reliable_checkpoint(hubs.select("node", F.least("node", "hub").alias("hub")))
     return (
         both.where("low > high")
         .join(hubs, F.col("high") == F.col("node"))
@@ -24,7 +24,7 @@ def _point_to_smallest(links: DataFrame) -> DataFrame:
 
 def _join_smaller(links: DataFrame) -> DataFrame:
     """Small-star step: a node and its smaller neighbours link to the smallest of them."""
-    hubs = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("hub"))
+    hubs = reliable_checkpoint(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("hub")))
     moved = links.join(hubs, F.col("high") == F.col("node")).where("low <> hub")
     return moved.select(F.col("low").alias("high"), F.col("hub").alias("low")).union(
         hubs.select(F.col("node").alias("high"), F.col("hub").alias("low"))
@@ -38,7 +38,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     itself. Nulls and links of a node to itself are left out. Each round
     writes its links under ``spark.checkpoint.dir`` and the number of rounds
     grows with the logarithm of a component's size, so a long chain or a hub
-    with very many links needs no large task.
+    with very many links needs no large task: the smallest neighbours are stored
+    before the joins, which adaptive execution can then split.
     """
     a, b = F.col(left), F.col(right)
     current = reliable_checkpoint(
