@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import timedelta
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +63,22 @@ def test_restart_ride_ingest_equals_one_run(spark):
     assert got == want
 
 
+def test_restarted_ingest_reads_every_part_of_a_large_table_with_several_tasks(spark, tmp_path):
+    # Made-up records in so many files that Spark reads them in several partitions.
+    made_up = spark.range(0, 320, 1, 16).selectExpr(
+        "lpad(id, 4, '0') AS sequence_number", "'s' AS shard_id", "'k' AS partition_key",
+        "timestamp_seconds(1700000000 + id) AS arrival_ts", """encode('{"RideID": ' || id || '}', 'UTF-8') AS data""",
+    )
+    for name in (tables.START_RECORDS, tables.END_RECORDS):
+        made_up.write.parquet(f"{tmp_path}/{name}.parquet")
+    landed = jobs.restart_ride_ingest(spark, str(tmp_path), stops=1, files=2)
+    assert sorted(r.ride_id for r in landed.collect()) == list(range(320))
+    files = [urlparse(f).path for f in landed.inputFiles()]
+    batches = [b for b in os.listdir(f"{os.path.dirname(files[0])}/_spark_metadata") if b.isdigit()]
+    assert len(batches) == 2
+    assert len(files) >= 2 * len(batches)  # each task writes one file
+
+
 def test_replay_refuses_used_target_and_checkpoint(spark):
     path = data_dir("sf0.01")
     ws = Workspace(spark, "test_replay")
